@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from termfit.layout import read_table, run_dir, spread, write_table
 from termfit.functions.text import clean_text as clean
+from termfit.functions.text import keep_token
 from termfit.operators import keywords as kw
+from termfit.operators.pooled import pooled_counts
 from termfit.plans.common import (
     TARGET_TITLE,
     cleaned_postings,
@@ -213,3 +215,19 @@ def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.where(F.col("category").isNotNull())
     mined = kw.mine_keywords(rows, label="category", vocab_size=400, min_df=1, k=20)
     return mined.ranked.withColumnRenamed("label", "category")
+
+
+def pooled_text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword mining over each title's pooled text tokenized as one string.
+
+    Words and Han runs at posting boundaries may fuse, as when the texts are
+    concatenated before segmenting; counts come from
+    :func:`termfit.operators.pooled.pooled_counts`, which never builds a
+    title's whole text.  ``(label, rank, term, score)`` at the default
+    parameters (400 terms, minimum class frequency 10, 20 keywords).
+    """
+    lex = load_lexicon(spark, data_dir)
+    rows = cleaned_postings(spark, data_dir)
+    counts = pooled_counts(rows, lex, "posting_id")
+    counts = counts.where(keep_token(F.col("term")))
+    return kw.mine_keywords(rows, counts=counts.checkpoint()).ranked
