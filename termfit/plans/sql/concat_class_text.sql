@@ -1,0 +1,10 @@
+-- Each title's cleaned descriptions joined with no separator in posting-id order.
+WITH complete AS (
+  SELECT posting_id, title AS label,
+         replace(replace(substr(description, 2), '"', ''), '''', '') AS text
+  FROM postings
+  WHERE posting_id IS NOT NULL AND title IS NOT NULL AND exp_edu IS NOT NULL
+    AND description IS NOT NULL AND company IS NOT NULL AND city IS NOT NULL
+    AND salary IS NOT NULL AND posted_at IS NOT NULL AND crawled_at IS NOT NULL
+)
+SELECT label, string_agg(text, '' ORDER BY posting_id, text) AS text FROM complete GROUP BY label
