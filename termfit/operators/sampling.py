@@ -21,9 +21,10 @@ SPLIT_SALT = "split"
 
 TRAIN_FRACTION = 0.7
 
-# Bounds on the bucket grid used to find each target's cut-off.
+# Bounds on the bucket grid used to find each target's cut-off: at most this
+# many (target, bucket) cells, and between MIN and MAX buckets.
 MAX_GRID_CELLS = 50_000_000
-MIN_BUCKETS = 1 << 10
+MIN_BUCKETS = 1 << 4
 MAX_BUCKETS = 1 << 16
 
 
@@ -46,8 +47,15 @@ def uniform_count(target: str, n: int, salt: str = SIZE_SALT) -> int:
     return int(math.floor(u * n)) + 1
 
 
-def _buckets_for(n_targets: int) -> int:
-    b = MAX_BUCKETS
+def _buckets_for(n_targets: int, n_keys: int) -> int:
+    """About sqrt(n_keys) buckets: the grid and the one ranked bucket stay small.
+
+    With 10**11 keys this gives 65536 buckets of about 1.5 million keys; the
+    grid is also capped at ``MAX_GRID_CELLS`` cells.
+    """
+    b = MIN_BUCKETS
+    while b < MAX_BUCKETS and b * b < n_keys:
+        b *= 2
     while b > MIN_BUCKETS and n_targets * b > MAX_GRID_CELLS:
         b //= 2
     return b
@@ -60,6 +68,7 @@ def take_in_hash_order(
     label: str = "label",
     salt: str = NEG_SALT,
     n_targets: int | None = None,
+    n_keys: int | None = None,
 ) -> DataFrame:
     """For every target, the first ``need`` rows of other classes in hash order.
 
@@ -77,7 +86,8 @@ def take_in_hash_order(
     the rows of that one bucket are ranked, per target.
     """
     n_targets = targets.count() if n_targets is None else n_targets
-    buckets = _buckets_for(max(n_targets, 1))
+    n_keys = keys.count() if n_keys is None else n_keys
+    buckets = _buckets_for(max(n_targets, 1), n_keys)
     shift = 32 - int(math.log2(buckets))
     k = keys.withColumn("_h", unit_hash(salt, id_col)).withColumn(
         "_b", F.shiftright(F.col("_h"), shift).cast("int")

@@ -158,6 +158,11 @@ def _fit_all(
     ``target_id``) and the per-target hold-out report.
     """
     targets = sorted(keywords)
+    if not targets:
+        empty = spark.createDataFrame(
+            [], "target_id int, n_train long, n_test long, errors long, test_pos long"
+        )
+        return [], examples.limit(0), empty
     ids = spark.createDataFrame(list(enumerate(targets)), "target_id int, target string")
     path = f"{run_dir(spark, name)}/examples"
     examples.join(F.broadcast(ids), "target").hint("rebalance", "target_id").write.partitionBy(
