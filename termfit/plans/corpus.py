@@ -25,9 +25,11 @@ def language_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 words that best characterize each language of the corpus.
 
     Class-level TF-IDF with one class per language, a 400-term vocabulary and
-    no minimum class frequency: ``(lang, rank, term, score)``.
+    no minimum class frequency: ``(lang, rank, term, score)``.  Documents
+    without a language belong to no class and are left out.
     """
-    docs = tokenized(read_table(spark, data_dir, "documents").select("lang", "text"))
+    docs = read_table(spark, data_dir, "documents").where(F.col("lang").isNotNull())
+    docs = tokenized(docs.select("lang", "text"))
     mined = mine_keywords(docs, label="lang", vocab_size=400, min_df=1, k=20)
     return mined.ranked.withColumnRenamed("label", "lang")
 
@@ -39,5 +41,6 @@ def keyword_profiles_lang_source(spark: SparkSession, data_dir: str) -> DataFram
     ``(label, rank, term, score)`` with label ``lang/source``.
     """
     docs = read_table(spark, data_dir, "documents")
-    docs = tokenized(docs.select(F.concat_ws("/", "lang", "source").alias("label"), "text"))
+    docs = docs.select(F.concat("lang", F.lit("/"), "source").alias("label"), "text").where(F.col("label").isNotNull())
+    docs = tokenized(docs)
     return mine_keywords(docs, label="label", vocab_size=400, min_df=10, k=20).ranked

@@ -1,7 +1,7 @@
 -- Class-level TF-IDF per language: 400-term vocabulary, minimum class frequency 10, top 20, one class per language and source.
 WITH tokens AS (
   SELECT lang || '/' || source AS label, unnest(regexp_extract_all(text, '[\p{L}\p{N}][\p{L}\p{N}+#]*')) AS term
-  FROM documents
+  FROM documents WHERE lang IS NOT NULL AND source IS NOT NULL
 ), kept AS (
   SELECT label, term FROM tokens
   WHERE NOT regexp_matches(term, '[!"#$%&''()*+,\-./:;<>?@\[\\\]^_{|}0-9“”、。【】！（），．：；]')

@@ -10,6 +10,7 @@ category job trains token-to-prediction pipelines for the nine categories.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -252,7 +253,7 @@ def train_role_classifiers(spark: SparkSession, data_dir: str, overwrite: bool =
         "n_train",
         "n_test",
         "errors",
-        (F.lit(1.0) - F.col("errors") / F.col("n_test")).alias("accuracy"),
+        (F.lit(1.0) - F.try_divide(F.col("errors"), F.col("n_test"))).alias("accuracy"),
     )
 
 
@@ -264,7 +265,8 @@ def fit_lang_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``(lang, n_train, n_test, errors)`` on each language's hold-out examples.
     """
-    docs = tokenized(read_table(spark, data_dir, "documents").select("doc_id", F.col("lang").alias("label"), "text"))
+    docs = read_table(spark, data_dir, "documents").where(F.col("lang").isNotNull())
+    docs = tokenized(docs.select("doc_id", F.col("lang").alias("label"), "text"))
     docs = docs.select("doc_id", "label", "tokens").checkpoint()
     profiles = _profiles(docs, vocab_size=400, min_df=1, k=20)
     targets = _eligible(docs, profiles, 10)
@@ -279,7 +281,8 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``(n_train, n_test, errors)`` on the hold-out examples.
     """
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("string").alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull())
+    labels = labels.select("doc_id", F.col("quality").cast("string").alias("label"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
     docs = tokenized(docs).select("doc_id", "label", "tokens").checkpoint()
     profiles = _profiles(docs, vocab_size=400, min_df=1, k=20)
@@ -294,10 +297,11 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Category pipeline settings: vocabulary size and minimum document frequency
-# of the count stage, and the classifier's regularization.
+# of the count stage, and the classifier's regularization and iterations.
 CATEGORY_VOCAB = 4096
 CATEGORY_MIN_DF = 2.0
 CATEGORY_REG = 0.001
+CATEGORY_ITER = 30
 
 
 def fit_category_models(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
@@ -325,40 +329,35 @@ def fit_category_models(spark: SparkSession, data_dir: str, overwrite: bool = Fa
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(cv.transform(training))
     vectors = idf.transform(cv.transform(training)).select("tfidf", *[f"flag_{i}" for i in range(len(categories))]).checkpoint()
 
-    def fit(i: int):
-        lr = LogisticRegression(
+    root = run_dir(spark, "category-models")
+    settings = json.dumps(dict(lex.settings(), drop_leading=1, input="tokens"), ensure_ascii=False)
+
+    def fit_and_save(i: int):
+        lr_model = LogisticRegression(
             featuresCol="tfidf",
             labelCol=f"flag_{i}",
             predictionCol=f"pred_{i}",
             rawPredictionCol=f"raw_{i}",
             probabilityCol=f"prob_{i}",
-            maxIter=100,
+            maxIter=CATEGORY_ITER,
             regParam=CATEGORY_REG,
             elasticNetParam=0.0,
-        )
-        return lr.fit(vectors)
-
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=min(8, max(1, len(categories)))) as pool:
-        fitted = list(pool.map(fit, range(len(categories))))
-
-    root = run_dir(spark, "category-models")
-    settings = json.dumps(dict(lex.settings(), drop_leading=1, input="tokens"), ensure_ascii=False)
-    manifest = []
-    for i, (name, lr_model) in enumerate(zip(categories, fitted)):
+        ).fit(vectors)
         path = f"{root}/category-{i:02d}"
-        pipeline = PipelineModel(stages=[cv, idf, lr_model])
-        writer = pipeline.write()
+        writer = PipelineModel(stages=[cv, idf, lr_model]).write()
         if overwrite:
             writer = writer.overwrite()
         writer.save(f"{path}/pipeline")
-        spark.createDataFrame([(name, settings)], "category string, settings string").coalesce(1).write.mode(
+        spark.createDataFrame([(categories[i], settings)], "category string, settings string").coalesce(1).write.mode(
             "overwrite" if overwrite else "errorifexists"
         ).json(f"{path}/tokenizer")
-        manifest.append((name, i, path))
+        return lr_model, (categories[i], i, path)
+
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(categories)))) as pool:
+        done = list(pool.map(fit_and_save, range(len(categories))))
+    fitted = [m for m, _ in done]
     write_table(
-        spark.createDataFrame(manifest, "category string, list_order int, model_path string").coalesce(1),
+        spark.createDataFrame([e for _, e in done], "category string, list_order int, model_path string").coalesce(1),
         f"{root}/manifest",
         overwrite,
     )
