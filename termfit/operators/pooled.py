@@ -8,9 +8,10 @@ so the pooled text splits into independent *runs*.  This module counts the
 tokens of those runs with the rows range-partitioned by ``(label, id)``, so a
 class with a third of all rows spreads over many tasks:
 
-1. each partition concatenates its consecutive rows of one class and counts
-   the tokens of every run inside; the first and last run of each such stretch
-   may continue in the neighbouring partition and are emitted as fragments;
+1. each partition walks its rows of one class in id order, keeping only the
+   run still open at the end of the text read so far, and counts the tokens
+   of every closed run; the first and last run of each class stretch may
+   continue in the neighbouring partition and are emitted as fragments;
 2. fragments (at most two per partition and class) are grouped per class,
    stitched in partition order and their tokens counted.
 
@@ -55,62 +56,129 @@ def runs_of(text: str) -> list[tuple[int, int, int, str]]:
     ]
 
 
-def _stretch(seg, label, part, text, counts: Counter, fragments: list) -> None:
-    """Count the inner runs of one stretch and emit its two boundary items.
+class _Scanner:
+    """Walks one partition's rows in (label, id) order, keeping only the open run.
 
-    Every non-empty stretch emits how it starts and how it ends: side 0 for the
-    start, 2 for the end, or a single side 1 when one run spans the stretch.
-    Kind 0 (an empty "break") marks a stretch that starts or ends with a
-    character no token can hold; otherwise the item carries the run.
+    Tokens of runs that are closed on both sides are counted.  For each class
+    stretch the scanner emits how it starts and how it ends: side 0 for the
+    start, 2 for the end, or a single side 1 when one run spans the whole
+    stretch; kind 0 (an empty "break") marks a stretch that starts or ends
+    with a character no token can hold.  A row with ``c`` identical copies is
+    handled arithmetically: its inner runs count ``c`` times and the run fused
+    across each of the ``c - 1`` boundaries between copies counts ``c - 1``
+    times, so copies are never concatenated.
     """
-    n = len(text)
-    if n == 0:
-        return
-    runs = runs_of(text)
-    if len(runs) == 1 and runs[0][0] == 0 and runs[0][1] == n:
-        fragments.append((label, part, 1, runs[0][2], runs[0][3]))
-        return
-    if not runs or runs[0][0] != 0:
-        fragments.append((label, part, 0, 0, ""))
-    if not runs or runs[-1][1] != n:
-        fragments.append((label, part, 2, 0, ""))
-    for start, end, kind, run in runs:
-        if start == 0:
-            fragments.append((label, part, 0, kind, run))
-        elif end == n:
-            fragments.append((label, part, 2, kind, run))
+
+    def __init__(self, seg):
+        self.seg = seg
+        self.counts: Counter = Counter()
+        self.fragments: list = []
+        self.label = None
+        self.part = None
+        self.open_kind = 0
+        self.open: list[str] = []
+        self.leading = True
+        self.seen = False
+
+    def _count(self, kind: int, run: str, times: int = 1) -> None:
+        if times > 0 and run:
+            for t in run_tokens(self.seg, kind, run):
+                self.counts[(self.label, t)] += times
+
+    def _cut(self) -> None:
+        """A character no token holds: the open run, if any, is closed."""
+        if self.leading:
+            text = "".join(self.open)
+            self.fragments.append((self.label, self.part, 0, self.open_kind if text else 0, text))
+            self.leading = False
+        elif self.open:
+            self._count(self.open_kind, "".join(self.open))
+        self.open_kind, self.open = 0, []
+
+    def _extend(self, kind: int, run: str) -> None:
+        """Append a run that touches the open end."""
+        if self.open and self.open_kind != kind:
+            self._cut()
+        self.open_kind = kind
+        self.open.append(run)
+
+    def finish(self) -> None:
+        if self.label is None or not self.seen:
+            return
+        text = "".join(self.open)
+        if self.leading:
+            self.fragments.append((self.label, self.part, 1, self.open_kind, text))
+        else:
+            self.fragments.append((self.label, self.part, 2, self.open_kind if text else 0, text))
+        self.open_kind, self.open = 0, []
+
+    def add(self, label, part: int, text: str, copies: int) -> None:
+        if label != self.label:
+            self.finish()
+            self.label, self.part = label, part
+            self.open_kind, self.open, self.leading, self.seen = 0, [], True, False
+        n = len(text)
+        if n == 0 or copies <= 0:
+            return
+        self.seen = True
+        runs = runs_of(text)
+        if not runs:
+            self._cut()
+            return
+        first, last = runs[0], runs[-1]
+        if len(runs) == 1 and first[0] == 0 and first[1] == n:
+            self._extend(first[2], text * copies)
+            return
+        first_touch = first[0] == 0
+        last_touch = last[1] == n
+        if first_touch:
+            self._extend(first[2], first[3])
+        self._cut()
+        for start, end, kind, run in runs:
+            if (first_touch and start == 0) or (last_touch and end == n):
+                continue
+            self._count(kind, run, copies)
+        joins = copies - 1
+        if first_touch and last_touch and first[2] == last[2]:
+            self._count(first[2], last[3] + first[3], joins)
         else:
-            counts.update((label, t) for t in run_tokens(seg, kind, run))
+            if last_touch:
+                self._count(last[2], last[3], joins)
+            if first_touch:
+                self._count(first[2], first[3], joins)
+        if last_touch:
+            self._extend(last[2], last[3])
 
 
 def pooled_counts(rows: DataFrame, lexicon: Lexicon, id_col: str, label: str = "label", text: str = "text") -> DataFrame:
-    """``(label, term, tf)`` of every class's pooled text, unfiltered."""
+    """``(label, term, tf)`` of every class's pooled text, unfiltered.
+
+    Copies (rows sharing an id) are first collapsed with a count, combined
+    map-side, so even a copy group holding a third of all rows is one row
+    before the range partitioning.
+    """
     bc, key = lexicon._bc, lexicon._key
     parts = rows.sparkSession.sparkContext.defaultParallelism
-    ordered = (
+    collapsed = (
         rows.select(F.col(label).alias("label"), F.col(id_col).alias("_id"), F.col(text).alias("text"))
         .where(F.col("text").isNotNull())
-        .repartitionByRange(max(parts, rows.rdd.getNumPartitions()), "label", "_id")
+        .groupBy("label", "_id")
+        .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    )
+    ordered = (
+        collapsed.repartitionByRange(max(parts, rows.rdd.getNumPartitions()), "label", "_id")
         .sortWithinPartitions("label", "_id")
-        .select("label", "text", F.spark_partition_id().alias("part"))
+        .select("label", "text", "copies", F.spark_partition_id().alias("part"))
     )
 
     def per_partition(batches):
-        seg = _worker_segmenter(key, bc)
-        counts: Counter = Counter()
-        fragments: list = []
-        cur_label, cur_part, pieces = None, None, []
+        scan = _Scanner(_worker_segmenter(key, bc))
         for pdf in batches:
-            for lab, txt, part in zip(pdf["label"], pdf["text"], pdf["part"]):
-                if lab != cur_label and pieces:
-                    _stretch(seg, cur_label, cur_part, "".join(pieces), counts, fragments)
-                    pieces = []
-                cur_label, cur_part = lab, int(part)
-                pieces.append(txt)
-        if pieces:
-            _stretch(seg, cur_label, cur_part, "".join(pieces), counts, fragments)
-        rows_out = [("C", lab, term, n, None, None, None, None) for (lab, term), n in counts.items()]
-        rows_out += [("F", lab, None, None, part, side, kind, txt) for lab, part, side, kind, txt in fragments]
+            for lab, txt, copies, part in zip(pdf["label"], pdf["text"], pdf["copies"], pdf["part"]):
+                scan.add(lab, int(part), txt, int(copies))
+        scan.finish()
+        rows_out = [("C", lab, term, n, None, None, None, None) for (lab, term), n in scan.counts.items()]
+        rows_out += [("F", lab, None, None, part, side, kind, txt) for lab, part, side, kind, txt in scan.fragments]
         if rows_out:
             yield pd.DataFrame(
                 rows_out, columns=["rec", "label", "term", "tf", "part", "side", "kind", "text"]

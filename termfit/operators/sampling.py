@@ -136,6 +136,26 @@ def take_in_hash_order(
     return taken_whole.unionByName(taken_edge)
 
 
-def expand_copies(df: DataFrame, count: str = "take") -> DataFrame:
-    """Repeat each row ``count`` times (restoring copies), dropping the column."""
-    return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col(count)))).drop("_rep", count)
+# Copies of one row generated by one task; rows with more are split into
+# chunks of this size that are spread over the cluster before expanding.
+COPY_CHUNK = 100_000
+
+
+def expand_copies(df: DataFrame, count: str = "take", chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each row ``count`` times (restoring copies), dropping the column.
+
+    A row with more than ``chunk`` copies (one posting repeated a billion
+    times, say) is first cut into chunk rows, which alone are redistributed,
+    so no single task generates all of its copies.
+    """
+    c = F.col(count)
+    cold = df.where(c <= chunk)
+    hot = (
+        df.where(c > chunk)
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((c - 1) / chunk).cast("int"))))
+        .withColumn(count, F.least(F.lit(chunk), c - F.col("_part") * chunk))
+        .repartition(F.col("_part"))
+        .drop("_part")
+    )
+    both = cold.unionByName(hot)
+    return both.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col(count)))).drop("_rep", count)

@@ -41,3 +41,13 @@ def test_pooled_counts_match_joined_text(spark, seed, parts):
     df = spark.createDataFrame(rows, "label string, posting_id long, text string").repartition(parts)
     got = {(r["label"], r["term"]): r["tf"] for r in pooled_counts(df, Lexicon(spark, FREQS), "posting_id").collect()}
     assert got == dict(brute(rows))
+
+
+def test_many_copies_count_like_repeated_text(spark):
+    # Made-up rows: each text repeated as copies, some fusing across copies.
+    rows = [("x", 1, "数据，分析"), ("x", 2, "ab，数据"), ("x", 3, "数据分析"), ("y", 4, "+c，d")]
+    copies = {1: 3, 2: 4, 3: 2, 4: 5}
+    expanded = [r for r in rows for _ in range(copies[r[1]])]
+    df = spark.createDataFrame(expanded, "label string, posting_id long, text string")
+    got = {(r["label"], r["term"]): r["tf"] for r in pooled_counts(df, Lexicon(spark, FREQS), "posting_id").collect()}
+    assert got == dict(brute(expanded))

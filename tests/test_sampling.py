@@ -96,3 +96,11 @@ def test_one_vs_rest_examples_against_brute_force(spark):
             want = [int(w in toks) for w in kw[target]] + [0] * (3 - len(kw[target]))
             assert r["features"] == want
             assert r["split"] == ("train" if h("split", r["posting_id"]) < 0.7 * 2**32 else "test")
+
+
+def test_expand_copies_splits_hot_rows(spark):
+    from termfit.operators.sampling import expand_copies
+
+    df = spark.createDataFrame([(1, 3), (2, 25), (3, 1)], "id long, take long")
+    got = expand_copies(df, chunk=4).groupBy("id").count().collect()
+    assert {r["id"]: r["count"] for r in got} == {1: 3, 2: 25, 3: 1}
