@@ -304,15 +304,16 @@ CATEGORY_REG = 0.001
 CATEGORY_ITER = 30
 
 
-def fit_category_models(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
-    """Train, save and test nine token-to-prediction category pipelines.
+def train_category_pipelines(spark: SparkSession, data_dir: str, root: str, overwrite: bool = False) -> tuple[str, DataFrame]:
+    """Train, save and test nine token-to-prediction category pipelines under ``root``.
 
     Postings get their category from the curated title map (exact title);
     each category's model is a count-vectorizer, IDF and logistic-regression
     pipeline fitted on training rows only.  The count and IDF stages are
     fitted once and shared; each pipeline is saved with its tokenizer
     settings under a folder named by list position, and a manifest maps
-    categories to folders.  ``(category, n_train, n_test, errors)``.
+    categories to folders.  Returns the manifest path and the hold-out
+    report ``(category, n_train, n_test, errors)``.
     """
     lex = load_lexicon(spark, data_dir)
     rows = tokenized_postings(spark, data_dir, lex).select("posting_id", "label", "tokens")
@@ -329,7 +330,6 @@ def fit_category_models(spark: SparkSession, data_dir: str, overwrite: bool = Fa
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(cv.transform(training))
     vectors = idf.transform(cv.transform(training)).select("tfidf", *[f"flag_{i}" for i in range(len(categories))]).checkpoint()
 
-    root = run_dir(spark, "category-models")
     settings = json.dumps(dict(lex.settings(), drop_leading=1, input="tokens"), ensure_ascii=False)
 
     def fit_and_save(i: int):
@@ -373,4 +373,55 @@ def fit_category_models(spark: SparkSession, data_dir: str, overwrite: bool = Fa
         F.struct(F.lit(c).alias("category"), F.col("n_train"), F.col("n_test"), F.col(f"e{i}").alias("errors"))
         for i, c in enumerate(categories)
     ]
-    return totals.select(F.inline(F.array(*entries)))
+    return f"{root}/manifest", totals.select(F.inline(F.array(*entries)))
+
+
+def fit_category_models(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
+    """Train, save and test the nine category pipelines: ``(category, n_train, n_test, errors)``.
+
+    See :func:`train_category_pipelines`; models go to a fresh folder under
+    the shared folder.
+    """
+    _, report = train_category_pipelines(spark, data_dir, run_dir(spark, "category-models"), overwrite)
+    return report
+
+
+def load_category_pipelines(spark: SparkSession, manifest_path: str) -> list[tuple[str, PipelineModel]]:
+    """The saved category pipelines in list order, looked up through the manifest.
+
+    A listed pipeline that cannot be read fails with its category name.
+    """
+    entries = spark.read.parquet(manifest_path).orderBy("list_order").collect()
+    out = []
+    for e in entries:
+        try:
+            out.append((e["category"], PipelineModel.load(f"{e['model_path']}/pipeline")))
+        except Exception as err:
+            raise FileNotFoundError(f"category model {e['category']!r} at {e['model_path']} cannot be read") from err
+    return out
+
+
+def match_categories_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every résumé's categories under the trained pipelines, in list order.
+
+    Trains and saves the nine category pipelines, loads them back through
+    the manifest and scores all résumés in one pass: the shared count and
+    IDF stages run once, then each category's classifier adds its own
+    prediction column.  ``(resume_id, categories)``; a résumé fitting none
+    keeps an empty array.
+    """
+    from termfit.plans.common import resume_tokens
+
+    manifest, _ = train_category_pipelines(spark, data_dir, run_dir(spark, "category-models"))
+    pipelines = load_category_pipelines(spark, manifest)
+    rows = resume_tokens(spark, data_dir, load_lexicon(spark, data_dir)).select("resume_id", "tokens")
+    if not pipelines:
+        return rows.select("resume_id", F.array().cast("array<string>").alias("categories"))
+    shared = pipelines[0][1].stages
+    scored = shared[1].transform(shared[0].transform(rows))
+    names = []
+    for name, pipeline in pipelines:
+        clf = pipeline.stages[-1]
+        scored = clf.transform(scored)
+        names.append(F.when(F.col(clf.getPredictionCol()) == 1.0, F.lit(name)))
+    return scored.select("resume_id", F.filter(F.array(*names), lambda x: x.isNotNull()).alias("categories"))

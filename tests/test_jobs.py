@@ -98,3 +98,13 @@ def test_lang_models_beat_the_majority_rule(spark, sf001):
 def test_evaluate_model_bank_laws(spark, sf0001):
     rows = scoring.evaluate_model_bank(spark, sf0001).collect()
     assert len(rows) == 9 and len({r["total"] for r in rows}) == 1
+
+
+def test_trained_category_pipelines_score_every_resume(spark, sf001):
+    got = training.match_categories_trained(spark, sf001)
+    names = sorted(r["category"] for r in spark.read.parquet(f"{sf001}/title_categories.parquet").where("category is not null").select("category").distinct().collect())
+    rows = got.collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/resumes.parquet").count()
+    for r in rows:
+        assert r["categories"] == [c for c in names if c in r["categories"]]
+    assert any(r["categories"] for r in rows)
