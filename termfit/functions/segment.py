@@ -48,15 +48,15 @@ class Segmenter:
 
     freqs: dict[str, int]
     total: int = field(init=False)
-    _logp: dict[str, float] = field(init=False, repr=False)
-    _prefixes: set[str] = field(init=False, repr=False)
+    _table: dict = field(init=False, repr=False)
     _max_len: int = field(init=False, repr=False)
     _unknown: float = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         self.total = sum(self.freqs.values())
-        self._logp = {}
-        self._prefixes = set()
+        # One table for the inner loop: text -> (log probability or None, is a
+        # proper prefix of a longer word).
+        self._table: dict[str, tuple[float | None, bool]] = {}
         self._max_len = 1
         if self.total <= 0:
             self._unknown = 0.0
@@ -65,39 +65,44 @@ class Segmenter:
         for word, freq in self.freqs.items():
             if freq <= 0 or not _HAN_WORD.fullmatch(word):
                 continue
-            self._logp[word] = math.log(freq / self.total)
+            lp = math.log(freq / self.total)
+            self._table[word] = (lp, self._table.get(word, (None, False))[1])
             self._max_len = max(self._max_len, len(word))
             for end in range(2, len(word)):
-                self._prefixes.add(word[:end])
+                prefix = word[:end]
+                self._table[prefix] = (self._table.get(prefix, (None, False))[0], True)
 
     def split_run(self, run: str) -> list[str]:
         """Best split of one Han run; the pieces concatenate back to ``run``."""
         n = len(run)
         if self.total <= 0:
             return list(run)
-        logp, prefixes, unknown = self._logp, self._prefixes, self._unknown
+        table, unknown, max_len = self._table, self._unknown, self._max_len
         score = [0.0] * (n + 1)
         pieces = [0] * (n + 1)
         step = [0] * (n + 1)
         for i in range(n - 1, -1, -1):
-            best_s = logp.get(run[i], unknown) + score[i + 1]
+            single = table.get(run[i])
+            best_s = (single[0] if single is not None and single[0] is not None else unknown) + score[i + 1]
             best_p = pieces[i + 1] + 1
             best_l = 1
-            stop = min(n, i + self._max_len)
+            tol = _TIE * max(1.0, -best_s)
+            stop = min(n, i + max_len)
             j = i + 2
             while j <= stop:
-                word = run[i:j]
-                lp = logp.get(word)
+                entry = table.get(run[i:j])
+                if entry is None:
+                    break
+                lp = entry[0]
                 if lp is not None:
                     s = lp + score[j]
-                    p = pieces[j] + 1
-                    tol = _TIE * max(1.0, abs(s), abs(best_s))
-                    if s > best_s + tol or (
-                        abs(s - best_s) <= tol
-                        and (p < best_p or (p == best_p and j - i > best_l))
-                    ):
-                        best_s, best_p, best_l = s, p, j - i
-                if word not in prefixes:
+                    if s > best_s + tol:
+                        best_s, best_p, best_l = s, pieces[j] + 1, j - i
+                    elif s >= best_s - tol:
+                        p = pieces[j] + 1
+                        if p < best_p or (p == best_p and j - i > best_l):
+                            best_s, best_p, best_l = s, p, j - i
+                if not entry[1]:
                     break
                 j += 1
             score[i], pieces[i], step[i] = best_s, best_p, best_l

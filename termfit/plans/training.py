@@ -47,9 +47,13 @@ def _tokenized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(rows: DataFrame, label: str = "label", vocab_size=kw.VOCAB_SIZE, min_df=kw.MIN_DF, k=kw.TOP_K) -> DataFrame:
-    """``(label, keywords, scores)`` keyword profiles of the classes in ``rows``."""
+    """``(label, keywords, scores)`` keyword profiles of the classes in ``rows``.
+
+    Checkpointed: the profiles (at most ``k`` words per class) are read by the
+    eligibility count, the target lookup and the example join.
+    """
     mined = kw.mine_keywords(rows, label=label, vocab_size=vocab_size, min_df=min_df, k=k)
-    return kw.collect_keywords(mined.ranked, label)
+    return kw.collect_keywords(mined.ranked, label).checkpoint()
 
 
 def _eligible(rows: DataFrame, profiles: DataFrame, min_support: int, label: str = "label") -> list[str]:
