@@ -147,7 +147,8 @@ class Lexicon:
 
     Built from a ``(word, freq)`` table such as the output of
     :func:`termfit.sources.lexicon.read_lexicon`; the table must have one row
-    per word.  Its size is checked before it is collected.
+    per word.  At most ``max_words + 1`` rows are ever collected, so the size
+    check itself is bounded.
     """
 
     def __init__(self, spark: SparkSession, freqs: dict[str, int]):
@@ -163,16 +164,13 @@ class Lexicon:
         max_words: int = MAX_LEXICON_WORDS,
         max_chars: int = MAX_LEXICON_CHARS,
     ) -> "Lexicon":
-        stats = words.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.length("word")), F.lit(0)).alias("chars"),
-        ).first()
-        if stats["n"] > max_words or stats["chars"] > max_chars:
+        rows = words.select("word", "freq").limit(max_words + 1).collect()
+        chars = sum(len(r["word"]) for r in rows)
+        if len(rows) > max_words or chars > max_chars:
             raise ValueError(
-                f"lexicon of {stats['n']} words and {stats['chars']} characters "
-                f"exceeds the broadcast limit ({max_words} words, {max_chars} characters)"
+                f"lexicon exceeds the broadcast limit ({max_words} words, {max_chars} characters)"
             )
-        freqs = {r["word"]: int(r["freq"]) for r in words.select("word", "freq").collect()}
+        freqs = {r["word"]: int(r["freq"]) for r in rows}
         return cls(words.sparkSession, freqs)
 
     def settings(self) -> dict:

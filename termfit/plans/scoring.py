@@ -79,7 +79,7 @@ def load_model_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_role_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every résumé scored against the single role: bits, margin, probability, verdict."""
+    """Every résumé scored against the single role: bits, margin, probability, fit decision."""
     model = single_role(served_bank(spark, data_dir))
     rows = resume_tokens(spark, data_dir, load_lexicon(spark, data_dir))
     return score.score_one(rows, model)
