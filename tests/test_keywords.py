@@ -138,3 +138,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = kw.mine_keywords(docs.repartition(1), vocab_size=400, min_df=1, k=20).ranked.collect()
     b = kw.mine_keywords(docs.repartition(13), vocab_size=400, min_df=1, k=20).ranked.collect()
     assert sorted(a) == sorted(b)
+
+
+def test_eligibility_is_strictly_more_than_the_threshold(spark):
+    from termfit.operators.features import eligible_classes
+
+    rows = [("a",)] * 100 + [("b",)] * 101
+    got = eligible_classes(spark.createDataFrame(rows, "label string"), 100).collect()
+    assert [(r["label"], r["n"]) for r in got] == [("b", 101)]
