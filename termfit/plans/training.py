@@ -224,12 +224,16 @@ def _report(spark: SparkSession, models, report: DataFrame, key: str) -> DataFra
     return report.join(F.broadcast(names), "target_id")
 
 
-def train_role_classifiers(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
+def train_role_classifiers(
+    spark: SparkSession, data_dir: str, model_root: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """From raw postings to one saved model per eligible title, with hold-out errors.
 
     Keywords are mined on training-split rows only, so test rows do not
     leak into the features.  Every model is saved with its keywords in slot
-    order under its own folder, listed in a manifest.
+    order under its own folder of ``model_root`` (a fresh folder under the
+    shared folder by default), listed in a manifest; an existing model folder
+    is refused unless ``overwrite`` is set.
     ``(label, n_train, n_test, errors, accuracy)``.
     """
     lex = load_lexicon(spark, data_dir)
@@ -240,7 +244,7 @@ def train_role_classifiers(spark: SparkSession, data_dir: str, overwrite: bool =
     keywords = _keywords_of(profiles, targets)
     examples = feat.one_vs_rest_examples(rows, profiles, targets, "posting_id")
     models, _, report = _fit_all(spark, examples, keywords, "role-classifiers")
-    root = run_dir(spark, "role-models")
+    root = model_root or run_dir(spark, "role-models")
     store.save_models(
         spark,
         [
@@ -380,13 +384,16 @@ def train_category_pipelines(spark: SparkSession, data_dir: str, root: str, over
     return f"{root}/manifest", totals.select(F.inline(F.array(*entries)))
 
 
-def fit_category_models(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
+def fit_category_models(
+    spark: SparkSession, data_dir: str, model_root: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Train, save and test the nine category pipelines: ``(category, n_train, n_test, errors)``.
 
-    See :func:`train_category_pipelines`; models go to a fresh folder under
-    the shared folder.
+    See :func:`train_category_pipelines`; models go to ``model_root``, a
+    fresh folder under the shared folder by default.
     """
-    _, report = train_category_pipelines(spark, data_dir, run_dir(spark, "category-models"), overwrite)
+    root = model_root or run_dir(spark, "category-models")
+    _, report = train_category_pipelines(spark, data_dir, root, overwrite)
     return report
 
 

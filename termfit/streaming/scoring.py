@@ -11,6 +11,7 @@ every row exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termfit.functions.segment import Lexicon
@@ -19,7 +20,6 @@ from termfit.operators import score
 from termfit.plans.common import load_lexicon, standard_tokens
 from termfit.plans.scoring import category_bank, served_bank, single_role
 from termfit.sources.roles import RoleModel
-from pyspark.sql import functions as F
 
 
 def read_resume_stream(
@@ -65,29 +65,76 @@ def start(results: DataFrame, output_dir: str, checkpoint_dir: str, available_no
     return writer.start(output_dir)
 
 
-def _run_to_end(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    build,
+    source_dir: str | None,
+    file_glob: str,
+    output_dir: str | None,
+    checkpoint_dir: str | None,
+    available_now: bool,
+    max_files_per_trigger: int | None,
+):
     schema = read_table(spark, data_dir, "resumes").schema
     lexicon = load_lexicon(spark, data_dir)
     bank = served_bank(spark, data_dir)
-    source = read_resume_stream(spark, data_dir, schema, file_glob="resumes.parquet")
+    source = read_resume_stream(
+        spark, source_dir or data_dir, schema, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
     root = run_dir(spark, name)
-    query = start(build(source, lexicon, bank), f"{root}/out", f"{root}/checkpoint")
+    out = output_dir or f"{root}/out"
+    query = start(build(source, lexicon, bank), out, checkpoint_dir or f"{root}/checkpoint", available_now)
+    if not available_now:
+        return query
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/out")
-
+    return spark.read.parquet(out)
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the résumé table through the nine category models until it is consumed.
 
-    Returns the appended results: ``(resume_id, categories)``, one row per résumé row.
+def score_stream(
+    spark: SparkSession,
+    data_dir: str,
+    source_dir: str | None = None,
+    file_glob: str = "resumes.parquet",
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Score arriving résumé files with the nine category models.
+
+    Models and lexicon come from ``data_dir`` and are fixed for the run;
+    résumé files are read from ``source_dir`` (by default the résumé table in
+    ``data_dir``).  With ``available_now`` the stream processes what has
+    arrived, stops and returns the appended results ``(resume_id,
+    categories)``; otherwise it keeps running and the ``StreamingQuery`` is
+    returned.  Reusing ``checkpoint_dir`` and ``output_dir`` resumes a stopped
+    stream without losing or repeating rows.
     """
-    return _run_to_end(
-        spark, data_dir, "category-stream", lambda src, lex, bank: category_results(src, lex, category_bank(bank))
+    return _run(
+        spark, data_dir, "category-stream",
+        lambda src, lex, bank: category_results(src, lex, category_bank(bank)),
+        source_dir, file_glob, output_dir, checkpoint_dir, available_now, max_files_per_trigger,
     )
 
 
-def role_fit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the résumé table through the single role model until it is consumed."""
-    return _run_to_end(
-        spark, data_dir, "role-stream", lambda src, lex, bank: role_results(src, lex, single_role(bank))
+def role_fit_stream(
+    spark: SparkSession,
+    data_dir: str,
+    source_dir: str | None = None,
+    file_glob: str = "resumes.parquet",
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Score arriving résumé files with the single role model, like :func:`score_stream`.
+
+    Results are ``(resume_id, features, margin, probability, prediction)``.
+    """
+    return _run(
+        spark, data_dir, "role-stream",
+        lambda src, lex, bank: role_results(src, lex, single_role(bank)),
+        source_dir, file_glob, output_dir, checkpoint_dir, available_now, max_files_per_trigger,
     )

@@ -53,3 +53,20 @@ def test_stream_equals_batch_and_restarts_without_loss(spark, scratch):
     batch = match_bank(batch.withColumn("tokens", standard_tokens(lex, F.coalesce("text", F.lit("")))), BANK)
     assert sorted(got.collect()) == sorted(batch.collect())
     assert [r["categories"] for r in got.where("resume_id in (1, 2)").collect()] == [[], []]
+
+
+def test_role_stream_job_resumes_from_its_checkpoint(spark, sf0001, scratch):
+    from termfit.plans.scoring import score_role_fit
+    from termfit.streaming.scoring import role_fit_stream
+
+    src = f"{scratch}/arrivals"
+    resumes = spark.read.parquet(f"{sf0001}/resumes.parquet").select("resume_id", "text").collect()
+    half = len(resumes) // 2
+    _arrive(src, "first", [(r["resume_id"], r["text"]) for r in resumes[:half]])
+    kwargs = dict(source_dir=src, file_glob="*.parquet", output_dir=f"{scratch}/out", checkpoint_dir=f"{scratch}/ck")
+    assert role_fit_stream(spark, sf0001, **kwargs).count() == half
+    _arrive(src, "second", [(r["resume_id"], r["text"]) for r in resumes[half:]])
+    got = role_fit_stream(spark, sf0001, **kwargs)
+    want = score_role_fit(spark, sf0001)
+    cols = ["resume_id", "features", "margin", "prediction"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
