@@ -73,24 +73,32 @@ class Segmenter:
                 self._table[prefix] = (self._table.get(prefix, (None, False))[0], True)
 
     def split_run(self, run: str) -> list[str]:
-        """Best split of one Han run; the pieces concatenate back to ``run``."""
+        """Best split of one Han run; the pieces concatenate back to ``run``.
+
+        A backward dynamic program: for each start position keep the best
+        split of the rest of the run by (score, fewer pieces, longer first
+        piece), trying every lexicon word that starts there.
+        """
         n = len(run)
-        if self.total <= 0:
+        if n == 1 or self.total <= 0:
             return list(run)
-        table, unknown, max_len = self._table, self._unknown, self._max_len
+        get, unknown, max_len = self._table.get, self._unknown, self._max_len
         score = [0.0] * (n + 1)
         pieces = [0] * (n + 1)
-        step = [0] * (n + 1)
+        step = [1] * (n + 1)
         for i in range(n - 1, -1, -1):
-            single = table.get(run[i])
-            best_s = (single[0] if single is not None and single[0] is not None else unknown) + score[i + 1]
+            single = get(run[i])
+            lp1 = single[0] if single is not None and single[0] is not None else unknown
+            best_s = lp1 + score[i + 1]
             best_p = pieces[i + 1] + 1
             best_l = 1
-            tol = _TIE * max(1.0, -best_s)
-            stop = min(n, i + max_len)
+            tol = _TIE * (1.0 - best_s if best_s < 0 else 1.0)
+            stop = i + max_len
+            if stop > n:
+                stop = n
             j = i + 2
             while j <= stop:
-                entry = table.get(run[i:j])
+                entry = get(run[i:j])
                 if entry is None:
                     break
                 lp = entry[0]
@@ -105,12 +113,15 @@ class Segmenter:
                 if not entry[1]:
                     break
                 j += 1
-            score[i], pieces[i], step[i] = best_s, best_p, best_l
+            score[i] = best_s
+            pieces[i] = best_p
+            step[i] = best_l
         out = []
         i = 0
         while i < n:
-            out.append(run[i : i + step[i]])
-            i += step[i]
+            k = step[i]
+            out.append(run[i : i + k])
+            i += k
         return out
 
     def tokens(self, text: str) -> list[str]:
