@@ -131,6 +131,29 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.score_bank(rows, reloaded).select("resume_id", "role_id", "margin", "prediction")
 
 
+def texts_frame(spark: SparkSession, texts: list[str]) -> DataFrame:
+    """A few request texts as ``(resume_id, text)`` rows, numbered from 0."""
+    return spark.createDataFrame(list(enumerate(texts)), "resume_id long, text string")
+
+
+def match_texts(spark: SparkSession, data_dir: str, texts: list[str]) -> DataFrame:
+    """Categories of a handful of texts (for example one request), in list order."""
+    from termfit.plans.common import standard_tokens
+
+    lex = load_lexicon(spark, data_dir)
+    rows = texts_frame(spark, texts).withColumn("tokens", standard_tokens(lex, F.coalesce("text", F.lit(""))))
+    return score.match_bank(rows, category_bank(served_bank(spark, data_dir)))
+
+
+def role_fit_texts(spark: SparkSession, data_dir: str, texts: list[str]) -> DataFrame:
+    """The single-role decision for a handful of texts, as :func:`score_role_fit` gives it."""
+    from termfit.plans.common import standard_tokens
+
+    lex = load_lexicon(spark, data_dir)
+    rows = texts_frame(spark, texts).withColumn("tokens", standard_tokens(lex, F.coalesce("text", F.lit(""))))
+    return score.score_one(rows, single_role(served_bank(spark, data_dir)))
+
+
 # --- postings -----------------------------------------------------------------
 
 

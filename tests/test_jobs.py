@@ -108,3 +108,15 @@ def test_trained_category_pipelines_score_every_resume(spark, sf001):
     for r in rows:
         assert r["categories"] == [c for c in names if c in r["categories"]]
     assert any(r["categories"] for r in rows)
+
+
+def test_request_texts_score_like_the_table(spark, sf0001):
+    resumes = spark.read.parquet(f"{sf0001}/resumes.parquet").orderBy("resume_id").limit(5).collect()
+    texts = [r["text"] for r in resumes]
+    one = scoring.role_fit_texts(spark, sf0001, texts).orderBy("resume_id").collect()
+    table = {r["resume_id"]: r for r in scoring.score_role_fit(spark, sf0001).collect()}
+    for got, src in zip(one, resumes):
+        assert got["margin"] == table[src["resume_id"]]["margin"]
+    cats = scoring.match_texts(spark, sf0001, texts).orderBy("resume_id").collect()
+    by_id = {r["resume_id"]: r["categories"] for r in scoring.match_categories(spark, sf0001).collect()}
+    assert [r["categories"] for r in cats] == [by_id[r["resume_id"]] for r in resumes]
