@@ -120,3 +120,18 @@ def test_request_texts_score_like_the_table(spark, sf0001):
     cats = scoring.match_texts(spark, sf0001, texts).orderBy("resume_id").collect()
     by_id = {r["resume_id"]: r["categories"] for r in scoring.match_categories(spark, sf0001).collect()}
     assert [r["categories"] for r in cats] == [by_id[r["resume_id"]] for r in resumes]
+
+
+def test_fit_classifier_reaches_the_minimum_on_real_examples(spark, sf001):
+    import numpy as np
+
+    from test_train import minimize, objective
+
+    ex = training.build_training_examples(spark, sf001).where("split = 'train' and target = '产品经理'").collect()
+    X = np.array([r["features"] for r in ex], float)
+    y = np.array([r["flag"] for r in ex], float)
+    got = {r["slot"]: r["weight"] for r in training.fit_classifier(spark, sf001).collect()}
+    w = np.array([got[i] for i in range(20)])
+    w_ref, b_ref = minimize(X, y)
+    assert objective(w, got[-1], X, y) <= objective(w_ref, b_ref, X, y) * (1 + 1e-6)
+    np.testing.assert_allclose(w, w_ref, rtol=1e-3, atol=1e-4)

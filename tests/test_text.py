@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-
 from termfit.functions.text import clean_text, filter_tokens, parse_keyword_list, tokenize, unit_hash
 
 
