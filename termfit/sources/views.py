@@ -1,0 +1,38 @@
+"""Querying intermediate tables by name with Spark SQL."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Each class's k best terms by score rounded to nine decimals, ties by term;
+# ``{weights}`` names a view of (label, term, score) and ``{k}`` the cut-off.
+RANK_SQL = """
+SELECT label, CAST(rank AS INT) AS rank, term, score
+FROM (
+  SELECT label, term, score,
+         row_number() OVER (PARTITION BY label ORDER BY round(score, 9) DESC, term) AS rank
+  FROM {weights}
+)
+WHERE rank <= {k}
+"""
+
+
+def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword argument registered as a temporary view.
+
+    ``{name}`` placeholders in ``sql`` are replaced by the generated view
+    names, so concurrent jobs never collide on a view name.
+    """
+    names = {}
+    for key, df in tables.items():
+        name = f"{key}_{uuid.uuid4().hex[:8]}"
+        df.createOrReplaceTempView(name)
+        names[key] = name
+    return spark.sql(sql.format(**names))
+
+
+def rank_terms_sql(weights: DataFrame, k: int = 20) -> DataFrame:
+    """The same ranking as :func:`termfit.operators.keywords.top_keywords`, in SQL."""
+    return query(weights.sparkSession, RANK_SQL.replace("{k}", str(int(k))), weights=weights)
