@@ -51,3 +51,20 @@ def test_many_copies_count_like_repeated_text(spark):
     df = spark.createDataFrame(expanded, "label string, posting_id long, text string")
     got = {(r["label"], r["term"]): r["tf"] for r in pooled_counts(df, Lexicon(spark, FREQS), "posting_id").collect()}
     assert got == dict(brute(expanded))
+
+
+def test_pooled_counts_on_real_postings(spark, sf0001):
+    from termfit.plans.common import cleaned_postings, load_lexicon
+
+    lex = load_lexicon(spark, sf0001)
+    rows = cleaned_postings(spark, sf0001)
+    got = {(r["label"], r["term"]): r["tf"] for r in pooled_counts(rows, lex, "posting_id").collect()}
+    seg = Segmenter(lex.freqs)
+    by_label = {}
+    for r in sorted(rows.collect(), key=lambda r: (r["label"].encode(), r["posting_id"])):
+        by_label.setdefault(r["label"], []).append(r["text"])
+    want = Counter()
+    for label, texts in by_label.items():
+        for t in seg.tokens("".join(texts)):
+            want[(label, t)] += 1
+    assert got == dict(want)

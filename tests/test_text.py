@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from termfit.functions.text import clean_text, filter_tokens, parse_keyword_list, tokenize, unit_hash
 
 
@@ -61,3 +64,30 @@ def test_unit_hash_matches_md5_prefix(spark):
     for row in df.collect():
         want = int(hashlib.md5(f"neg:{row['id']}".encode()).hexdigest()[:8], 16)
         assert row["h"] == want
+
+
+CHARS = st.sampled_from(list("ab Z9,'\" +#.-数据？~\t😀é，（）"))
+TEXTS = st.lists(st.text(CHARS, max_size=12), min_size=1, max_size=40)
+
+
+def py_keywords(literal):
+    squeezed = literal.replace("'", "").replace(" ", "").rstrip(",")
+    return [] if squeezed == "" else squeezed.split(",")
+
+
+@settings(max_examples=5, deadline=None)
+@given(TEXTS)
+def test_text_laws_on_random_strings(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select(
+        "v",
+        clean_text("v").alias("clean"),
+        parse_keyword_list("v").alias("kw"),
+        filter_tokens(tokenize("v")).alias("once"),
+    ).select("*", filter_tokens("once").alias("twice"))
+    for r in df.collect():
+        v = r["v"]
+        assert r["clean"] == v[1:].replace('"', "").replace("'", "")
+        if v:
+            assert len(r["clean"]) <= len(v) - 1
+        assert r["kw"] == py_keywords(v)
+        assert r["twice"] == r["once"]
