@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from termfit.layout import read_table, run_dir, write_table
 from termfit.operators import features as feat
@@ -173,8 +174,9 @@ def _fit_all(
     examples.join(F.broadcast(ids), "target").hint("rebalance", "target_id").write.partitionBy(
         "target_id"
     ).parquet(path)
-    table = spark.read.parquet(path)
-    train.check_two_classes(table.where(F.col("split") == "train"), key="target")
+    schema = StructType(examples.schema.fields + [StructField("target_id", IntegerType())])
+    table = spark.read.schema(schema).parquet(path)
+    train.check_two_classes(table.where(F.col("split") == "train"), key="target", expected=targets)
     models = train.fit_targets(spark, path, [(i, t, keywords[t]) for i, t in enumerate(targets)])
     report = train.holdout_report(table, train.coefficient_table(spark, models))
     return models, table, report
