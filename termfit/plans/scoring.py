@@ -18,7 +18,14 @@ from termfit.operators.sampling import flag_target, split_of
 from termfit.plans.common import ROLE_ID, TARGET_TITLE, load_lexicon, resume_tokens, tokenized_postings
 from termfit.plans.postings import categorize
 from termfit.sources import models as store
-from termfit.sources.roles import RoleModel, load_bank, model_table, role_keywords, role_weight_table
+from termfit.sources.roles import (
+    MAX_BANK_MODELS,
+    RoleModel,
+    load_bank,
+    model_table,
+    role_keywords,
+    role_weight_table,
+)
 
 
 def served_bank(spark: SparkSession, data_dir: str) -> list[RoleModel]:
@@ -105,10 +112,21 @@ def to_dense_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category each résumé fits, in list order: ``(resume_id, categories)``."""
-    bank = category_bank(served_bank(spark, data_dir))
+    """Every category each résumé fits, in list order: ``(resume_id, categories)``.
+
+    A bank of up to ``MAX_BANK_MODELS`` categories is compiled into one
+    projection; a larger one is matched by joining résumé tokens to the
+    keyword table instead.
+    """
+    roles = read_table(spark, data_dir, "roles").where(F.col("list_order").isNotNull())
     rows = resume_tokens(spark, data_dir, load_lexicon(spark, data_dir))
-    return score.match_bank(rows, bank)
+    if roles.count() <= MAX_BANK_MODELS:
+        bank = category_bank(served_bank(spark, data_dir))
+        return score.match_bank(rows, bank)
+    weights = role_weight_table(read_table(spark, data_dir, "role_weights"))
+    keywords = role_keywords(roles).join(weights, ["role_id", "slot"]).where(F.col("keyword") != "")
+    meta = roles.select("role_id", "role_name", "list_order", "intercept")
+    return score.match_bank_joined(rows, keywords, meta)
 
 
 def role_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
