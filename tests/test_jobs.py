@@ -135,3 +135,10 @@ def test_fit_classifier_reaches_the_minimum_on_real_examples(spark, sf001):
     w_ref, b_ref = minimize(X, y)
     assert objective(w, got[-1], X, y) <= objective(w_ref, b_ref, X, y) * (1 + 1e-6)
     np.testing.assert_allclose(w, w_ref, rtol=1e-3, atol=1e-4)
+
+
+def test_large_bank_path_gives_the_same_categories(spark, sf0001, monkeypatch):
+    compiled = sorted((r["resume_id"], tuple(r["categories"])) for r in scoring.match_categories(spark, sf0001).collect())
+    monkeypatch.setattr(scoring, "MAX_BANK_MODELS", 0)
+    joined = sorted((r["resume_id"], tuple(r["categories"])) for r in scoring.match_categories(spark, sf0001).collect())
+    assert joined == compiled
