@@ -144,12 +144,24 @@ _WORKER_CACHE: dict[str, Segmenter] = {}
 
 
 def _worker_segmenter(key: str, bc) -> Segmenter:
-    """The segmenter for broadcast ``key``, built once per Python worker."""
-    seg = _WORKER_CACHE.get(key)
+    """The segmenter for broadcast ``key``.
+
+    When the package is installed on the executors its module-level cache
+    lives as long as the Python worker, so the segmenter is built once per
+    worker; otherwise this by-value copy of the module caches it per task.
+    """
+    cache = _WORKER_CACHE
+    try:
+        import termfit.functions.segment as installed
+
+        cache = installed._WORKER_CACHE
+    except ImportError:
+        pass
+    seg = cache.get(key)
     if seg is None:
         seg = Segmenter(bc.value)
-        _WORKER_CACHE.clear()
-        _WORKER_CACHE[key] = seg
+        cache.clear()
+        cache[key] = seg
     return seg
 
 
