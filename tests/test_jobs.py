@@ -142,3 +142,26 @@ def test_large_bank_path_gives_the_same_categories(spark, sf0001, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_BANK_MODELS", 0)
     joined = sorted((r["resume_id"], tuple(r["categories"])) for r in scoring.match_categories(spark, sf0001).collect())
     assert joined == compiled
+
+
+def test_hold_out_errors_do_not_exceed_the_majority_rule(spark, sf001):
+    from termfit.sources.documents import tokenized
+
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
+    docs = tokenized(docs.select("doc_id", F.col("lang").alias("label"), "text")).select("doc_id", "label", "tokens")
+    profiles = training._profiles(docs, vocab_size=400, min_df=1, k=20)
+    targets = training._eligible(docs, profiles, 10)
+    examples = training.feat.one_vs_rest_examples(docs, profiles, targets, "doc_id")
+    _, _, report = training._fit_all(spark, examples, training._keywords_of(profiles, targets), "test-holdout")
+    rows = report.collect()
+    assert len(rows) == len(targets) == 4
+    for r in rows:
+        assert r["errors"] <= min(r["test_pos"], r["n_test"] - r["test_pos"])
+
+    postings_rows = training._tokenized_rows(spark, sf001)
+    p_profiles = training._profiles(postings_rows)
+    p_targets = training._eligible(postings_rows, p_profiles, training.MIN_SUPPORT)
+    p_examples = training.feat.one_vs_rest_examples(postings_rows, p_profiles, p_targets, "posting_id")
+    _, _, p_report = training._fit_all(spark, p_examples, training._keywords_of(p_profiles, p_targets), "test-holdout")
+    for r in p_report.collect():
+        assert r["errors"] <= min(r["test_pos"], r["n_test"] - r["test_pos"])
