@@ -438,3 +438,50 @@ def match_categories_trained(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = clf.transform(scored)
         names.append(F.when(F.col(clf.getPredictionCol()) == 1.0, F.lit(name)))
     return scored.select("resume_id", F.filter(F.array(*names), lambda x: x.isNotNull()).alias("categories"))
+
+
+def title_keywords_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword profiles that role training mines: training-split postings only.
+
+    ``(label, keywords, scores)`` at the default parameters (400 terms,
+    minimum class frequency 10, 20 keywords), so the features of
+    :func:`train_role_classifiers` can be inspected on their own.
+    """
+    rows = _tokenized_rows(spark, data_dir)
+    return _profiles(rows.where(split_of("posting_id") == "train"))
+
+
+def category_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability and decision of every cleaned posting under each trained category pipeline.
+
+    Trains and saves the nine pipelines, loads them through the manifest and
+    scores all postings in one pass: ``(posting_id, category, probability,
+    prediction)``, one row per posting row and category, for threshold review.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    lex = load_lexicon(spark, data_dir)
+    manifest, _ = train_category_pipelines(spark, data_dir, run_dir(spark, "category-models"))
+    pipelines = load_category_pipelines(spark, manifest)
+    rows = tokenized_postings(spark, data_dir, lex).select("posting_id", "tokens")
+    if not pipelines:
+        return rows.select("posting_id").limit(0).select(
+            "posting_id",
+            F.lit(None).cast("string").alias("category"),
+            F.lit(None).cast("double").alias("probability"),
+            F.lit(None).cast("int").alias("prediction"),
+        )
+    shared = pipelines[0][1].stages
+    scored = shared[1].transform(shared[0].transform(rows))
+    entries = []
+    for name, pipeline in pipelines:
+        clf = pipeline.stages[-1]
+        scored = clf.transform(scored)
+        entries.append(
+            F.struct(
+                F.lit(name).alias("category"),
+                vector_to_array(F.col(clf.getProbabilityCol()))[1].alias("probability"),
+                F.col(clf.getPredictionCol()).cast("int").alias("prediction"),
+            )
+        )
+    return scored.select("posting_id", F.inline(F.array(*entries)))

@@ -165,3 +165,12 @@ def test_hold_out_errors_do_not_exceed_the_majority_rule(spark, sf001):
     _, _, p_report = training._fit_all(spark, p_examples, training._keywords_of(p_profiles, p_targets), "test-holdout")
     for r in p_report.collect():
         assert r["errors"] <= min(r["test_pos"], r["n_test"] - r["test_pos"])
+
+
+def test_category_scores_and_training_profiles(spark, sf0001):
+    scores = training.category_model_scores(spark, sf0001).collect()
+    n = postings.label_one_vs_rest(spark, sf0001).count()
+    assert len(scores) == 9 * n
+    assert all((r["probability"] > 0.5) == (r["prediction"] == 1) for r in scores)
+    profiles = training.title_keywords_train_only(spark, sf0001).collect()
+    assert all(len(r["keywords"]) == len(r["scores"]) <= 20 for r in profiles)
