@@ -7,6 +7,7 @@ rerun.  Rows that share an id are copies of one another.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,9 +41,7 @@ def flag_target(label: str | Column, target: str) -> Column:
 
 
 def uniform_count(target: str, n: int, salt: str = SIZE_SALT) -> int:
-    """``floor(U * n) + 1`` with ``U = h(salt, target) / 2**32``, computed like Spark does."""
-    import hashlib
-
+    """``floor(U * n) + 1`` with ``U = h(salt, target) / 2**32`` (the same hash as :func:`unit_hash`)."""
     u = int(hashlib.md5(f"{salt}:{target}".encode("utf-8")).hexdigest()[:8], 16) / 2.0**32
     return int(math.floor(u * n)) + 1
 

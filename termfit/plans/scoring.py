@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from termfit.layout import read_table, run_dir
 from termfit.operators import score
 from termfit.operators.sampling import flag_target, split_of
-from termfit.plans.common import ROLE_ID, TARGET_TITLE, load_lexicon, resume_tokens, tokenized_postings
+from termfit.plans.common import (
+    ROLE_ID,
+    TARGET_TITLE,
+    load_lexicon,
+    resume_tokens,
+    standard_tokens,
+    tokenized_postings,
+)
 from termfit.plans.postings import categorize
 from termfit.sources import models as store
 from termfit.sources.roles import (
@@ -156,8 +163,6 @@ def texts_frame(spark: SparkSession, texts: list[str]) -> DataFrame:
 
 def match_texts(spark: SparkSession, data_dir: str, texts: list[str]) -> DataFrame:
     """Categories of a handful of texts (for example one request), in list order."""
-    from termfit.plans.common import standard_tokens
-
     lex = load_lexicon(spark, data_dir)
     rows = texts_frame(spark, texts).withColumn("tokens", standard_tokens(lex, F.coalesce("text", F.lit(""))))
     return score.match_bank(rows, category_bank(served_bank(spark, data_dir)))
@@ -165,8 +170,6 @@ def match_texts(spark: SparkSession, data_dir: str, texts: list[str]) -> DataFra
 
 def role_fit_texts(spark: SparkSession, data_dir: str, texts: list[str]) -> DataFrame:
     """The single-role decision for a handful of texts, as :func:`score_role_fit` gives it."""
-    from termfit.plans.common import standard_tokens
-
     lex = load_lexicon(spark, data_dir)
     rows = texts_frame(spark, texts).withColumn("tokens", standard_tokens(lex, F.coalesce("text", F.lit(""))))
     return score.score_one(rows, single_role(served_bank(spark, data_dir)))

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -24,7 +25,7 @@ from termfit.operators import features as feat
 from termfit.operators import keywords as kw
 from termfit.operators import train
 from termfit.operators.sampling import expand_copies, split_of, take_in_hash_order, uniform_count
-from termfit.plans.common import TARGET_TITLE, cleaned_postings, load_lexicon, tokenized_postings
+from termfit.plans.common import TARGET_TITLE, cleaned_postings, load_lexicon, resume_tokens, tokenized_postings
 from termfit.plans.postings import categorize
 from termfit.sources import models as store
 from termfit.sources.documents import tokenized
@@ -423,8 +424,6 @@ def match_categories_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction column.  ``(resume_id, categories)``; a résumé fitting none
     keeps an empty array.
     """
-    from termfit.plans.common import resume_tokens
-
     manifest, _ = train_category_pipelines(spark, data_dir, run_dir(spark, "category-models"))
     pipelines = load_category_pipelines(spark, manifest)
     rows = resume_tokens(spark, data_dir, load_lexicon(spark, data_dir)).select("resume_id", "tokens")
@@ -458,8 +457,6 @@ def category_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores all postings in one pass: ``(posting_id, category, probability,
     prediction)``, one row per posting row and category, for threshold review.
     """
-    from pyspark.ml.functions import vector_to_array
-
     lex = load_lexicon(spark, data_dir)
     manifest, _ = train_category_pipelines(spark, data_dir, run_dir(spark, "category-models"))
     pipelines = load_category_pipelines(spark, manifest)
