@@ -1,4 +1,4 @@
-"""Whole jobs on the sf0.001 and sf0.01 tables, checked by their laws."""
+"""Whole jobs on the sf0.001, sf0.01 and odd tables, checked by their laws."""
 
 from __future__ import annotations
 
@@ -19,24 +19,30 @@ def python_tokens(seg, text):
     return [t for t in seg.tokens(text) if not (set(t) & BLACK) and t not in ("", " ", "xa0")]
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request, data_root) -> str:
+    """The smallest tables, and the odd copy with nulls and repeated keys."""
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def seg(spark, sf0001):
-    return Segmenter(load_lexicon(spark, sf0001).freqs)
+def seg(spark, small):
+    return Segmenter(load_lexicon(spark, small).freqs)
 
 
-def test_segment_job_equals_python(spark, sf0001, seg):
-    got = {r["posting_id"]: r["tokens"] for r in postings.segment_with_lexicon(spark, sf0001).collect()}
-    raw = spark.read.parquet(f"{sf0001}/postings.parquet").select("posting_id", "description").collect()
+def test_segment_job_equals_python(spark, small, seg):
+    got = {r["posting_id"]: r["tokens"] for r in postings.segment_with_lexicon(spark, small).collect()}
+    raw = spark.read.parquet(f"{small}/postings.parquet").select("posting_id", "description").collect()
     for r in raw:
         want = None if r["description"] is None else seg.tokens(r["description"])
         assert got[r["posting_id"]] == want
 
 
-def test_score_role_fit_equals_python(spark, sf0001, seg):
-    bank = load_bank(spark.read.parquet(f"{sf0001}/roles.parquet"), spark.read.parquet(f"{sf0001}/role_weights.parquet"))
+def test_score_role_fit_equals_python(spark, small, seg):
+    bank = load_bank(spark.read.parquet(f"{small}/roles.parquet"), spark.read.parquet(f"{small}/role_weights.parquet"))
     model = [m for m in bank if m.role_id == 101][0]
-    texts = spark.read.parquet(f"{sf0001}/resumes.parquet").select("resume_id", "text").collect()
-    got = scoring.score_role_fit(spark, sf0001).collect()
+    texts = spark.read.parquet(f"{small}/resumes.parquet").select("resume_id", "text").collect()
+    got = scoring.score_role_fit(spark, small).collect()
     assert len(got) == len(texts)
     by_id = {}
     for r in texts:

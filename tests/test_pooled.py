@@ -53,11 +53,13 @@ def test_many_copies_count_like_repeated_text(spark):
     assert got == dict(brute(expanded))
 
 
-def test_pooled_counts_on_real_postings(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pooled_counts_on_real_postings(spark, data_root, folder):
     from termfit.plans.common import cleaned_postings, load_lexicon
 
-    lex = load_lexicon(spark, sf0001)
-    rows = cleaned_postings(spark, sf0001)
+    tables = f"{data_root}/{folder}"
+    lex = load_lexicon(spark, tables)
+    rows = cleaned_postings(spark, tables)
     got = {(r["label"], r["term"]): r["tf"] for r in pooled_counts(rows, lex, "posting_id").collect()}
     seg = Segmenter(lex.freqs)
     by_label = {}
