@@ -65,31 +65,37 @@ def test_match_categories_keeps_every_row_in_list_order(spark, sf0001):
         assert r["categories"] == [c for c in order if c in r["categories"]]
 
 
-def test_keyword_tables_are_consistent(spark, sf001):
-    vocab = {r["term"]: r["total"] for r in postings.fit_vocabulary(spark, sf001).collect()}
-    counts = postings.term_counts(spark, sf001).groupBy("term").agg(F.sum("tf").alias("t")).collect()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def mid(request, data_root) -> str:
+    """The sf0.01 tables, and the odd copy with nulls and repeated keys."""
+    return f"{data_root}/{request.param}"
+
+
+def test_keyword_tables_are_consistent(spark, mid):
+    vocab = {r["term"]: r["total"] for r in postings.fit_vocabulary(spark, mid).collect()}
+    counts = postings.term_counts(spark, mid).groupBy("term").agg(F.sum("tf").alias("t")).collect()
     assert {r["term"]: r["t"] for r in counts} == vocab
-    idf = postings.fit_idf(spark, sf001).collect()
-    m = postings.drop_empty_tokens(spark, sf001).count()
+    idf = postings.fit_idf(spark, mid).collect()
+    m = postings.drop_empty_tokens(spark, mid).count()
     for r in idf:
         assert r["m"] == m and r["idf"] == pytest.approx(math.log((m + 1) / (r["df"] + 1)))
-    profiles = postings.collect_keywords(spark, sf001).collect()
+    profiles = postings.collect_keywords(spark, mid).collect()
     assert all(0 < len(r["keywords"]) <= 20 for r in profiles)
 
 
-def test_negatives_are_balanced_and_never_the_target(spark, sf001):
-    neg = training.sample_negatives(spark, sf001)
+def test_negatives_are_balanced_and_never_the_target(spark, mid):
+    neg = training.sample_negatives(spark, mid)
     assert neg.where(F.col("label") == "产品经理").count() == 0
-    n = postings.label_one_vs_rest(spark, sf001).where("flag = 1").count()
+    n = postings.label_one_vs_rest(spark, mid).where("flag = 1").count()
     assert neg.count() == n
-    uniform = {r["posting_id"] for r in training.sample_negatives_uniform(spark, sf001).collect()}
+    uniform = {r["posting_id"] for r in training.sample_negatives_uniform(spark, mid).collect()}
     assert 1 <= len(uniform) <= n and uniform <= {r["posting_id"] for r in neg.collect()}
 
 
-def test_examples_laws(spark, sf001):
-    ex = training.build_training_examples(spark, sf001)
+def test_examples_laws(spark, mid):
+    ex = training.build_training_examples(spark, mid)
     assert ex.where("flag = 0 and target = '产品经理'").join(
-        postings.label_one_vs_rest(spark, sf001).where("flag = 1").select("posting_id"), "posting_id"
+        postings.label_one_vs_rest(spark, mid).where("flag = 1").select("posting_id"), "posting_id"
     ).count() == 0
     splits = ex.groupBy("posting_id").agg(F.count_distinct("split").alias("n")).where("n > 1")
     assert splits.count() == 0
