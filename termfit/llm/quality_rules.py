@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from termfit.llm.columns import let, words
 
-#: Rows on which costs and rejections are measured.
-SAMPLE_ROWS = 2000
+#: Rows on which costs and rejections are measured; they visit Spark's driver.
+SAMPLE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -111,25 +111,23 @@ def standard_rules(m: dict[str, Column]) -> list[Rule]:
 
 def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by falling rejections per second, measured on ``sample_rows`` rows."""
-    sample = docs.limit(sample_rows).persist()
-    try:
-        n = max(sample.count(), 1)
-
-        def timed(rejects: Column) -> tuple[float, int]:
-            best, hits = float("inf"), 0
-            for _ in range(2):  # the first run also compiles the expression
-                began = time.perf_counter()
-                hits = sample.agg(F.count_if(rejects)).first()[0]
-                best = min(best, time.perf_counter() - began)
-            return best, hits
-
-        idle, _ = timed(F.lit(False))
-        measured = []
-        for rule in rules:
-            took, hits = timed(rule.rejects)
-            measured.append(replace(rule, seconds=max(took - idle, 1e-3), rejected=hits / n))
-    finally:
-        sample.unpersist()
+    # take() reads only as many partitions as it needs.
+    rows = docs.take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, docs.schema)
+
+    def timed(rejects: Column) -> tuple[float, int]:
+        best, hits = float("inf"), 0
+        for _ in range(2):  # the first run also compiles the expression
+            began = time.perf_counter()
+            hits = sample.agg(F.count_if(rejects)).first()[0]
+            best = min(best, time.perf_counter() - began)
+        return best, hits
+
+    idle, _ = timed(F.lit(False))
+    measured = []
+    for rule in rules:
+        took, hits = timed(rule.rejects)
+        measured.append(replace(rule, seconds=max(took - idle, 1e-3), rejected=hits / max(len(rows), 1)))
     return sorted(measured, key=lambda r: r.rejected / r.seconds, reverse=True)
 
 

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from termfit.layout import read_table
 from termfit.llm import (
+    hidden_markov,
+    ngram_join,
     pieces,
     quality_rules,
     secret_scan,
     source_mixing,
     token_counts,
     toxicity,
+    vector_search,
 )
 
 
@@ -56,3 +59,19 @@ def encode_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = N
     """Piece ids of every document, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents")
     return pieces.encode_documents(docs, _tokenizer("piece_bpe_32k.model", tokenizers))
+
+
+def join_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document is in, and its number of links."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; one in seven is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    return hidden_markov.score_texts(docs, toxicity.held_out(F.col("doc_id"), 7, 2))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
