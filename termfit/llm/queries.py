@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from termfit.layout import read_table
 from termfit.llm import (
     hidden_markov,
+    line_dedup,
     ngram_join,
     pieces,
     quality_rules,
@@ -75,3 +76,9 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def cut_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that occur earlier in the corpus."""
+    cut = line_dedup.without_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "text", F.col("edits.lines").alias("n_lines"), F.col("edits.removed").alias("n_removed"))
