@@ -174,9 +174,10 @@ def similar_documents(
     )
     members = write_table(members, f"{folder}/members")
     wanted = members.select(F.col("key").alias("of"), F.col("first"), "component", "blocks", "block", "copies")
+    # The members grow with the input, so they are never broadcast.
     found = (
         docs.select(F.col(doc_id).alias("doc_id"), key.alias("key"), F.col(text).alias("text"))
-        .join(wanted, (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
+        .join(wanted.hint("merge"), (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
         .dropDuplicates(["key"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
