@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import hashlib
 import string
-import zlib
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from termfit.layout import run_dir, write_table
 from termfit.llm.batches import Remembered, slices
@@ -35,10 +36,10 @@ EDITS = 0.1
 _DIGITS = str.maketrans("123456789", "000000000")
 
 
-def _word(word: str) -> tuple[bytes, bytes]:
-    """A word's normal form and its 64-bit hash."""
+def _word(word: str) -> bytes:
+    """The 64-bit hash of a word's normal form."""
     plain = word.strip(string.punctuation).lower().translate(_DIGITS).encode("utf-8")
-    return plain, hashlib.blake2b(plain, digest_size=8).digest()
+    return xxhash.xxh64_digest(plain)
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -59,18 +60,18 @@ def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, pos, line, simhash`` for every line of ``MIN_WORDS`` or more words."""
-    known = Remembered(_word, 200_000)
+    known = Remembered(_word)
     for part in slices(batches, 200):
         owner, places, keys, hashes, sizes = [], [], [], [], []
         for row, text in enumerate(part.column(1).to_pylist()):
             for pos, line in enumerate(text.split("\n")):
-                words = [known[w] for w in line.split()]
-                if len(words) >= MIN_WORDS:
+                words = b"".join(map(known.__getitem__, line.split()))
+                if len(words) >= 8 * MIN_WORDS:
                     owner.append(row)
                     places.append(pos)
-                    keys.append(hashlib.md5(b" ".join(w for w, _ in words), usedforsecurity=False).digest())
-                    hashes += [h for _, h in words]
-                    sizes.append(len(words))
+                    keys.append(hashlib.md5(words, usedforsecurity=False).digest())
+                    hashes.append(words)
+                    sizes.append(len(words) // 8)
         found = np.empty(0, np.int64)
         if sizes:
             found = simhashes(np.frombuffer(b"".join(hashes), np.uint64), np.cumsum(sizes) - sizes)
@@ -89,13 +90,13 @@ def _block_keys(simhash: Column) -> Column:
     ))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def word_letters(lines: pd.Series) -> pd.Series:
     """Each line with one letter for every word in normal form, a million to choose from.
 
     Edits of such a string are edits of words, and its length stays small.
     """
-    letter = Remembered(lambda w: chr(0x20000 + zlib.crc32(_word(w)[0]) % 0xE0000), 200_000)
+    letter = Remembered(lambda w: chr(0x20000 + int.from_bytes(_word(w)) % 0xE0000), 200_000)
     return lines.map(lambda line: "".join(letter[w] for w in line.split()), na_action="ignore")
 
 
