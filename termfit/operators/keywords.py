@@ -162,18 +162,6 @@ def preview_weights(exploded: DataFrame, n: int = 10) -> DataFrame:
     return exploded.orderBy("label", "term").limit(n)
 
 
-def concat_class_text(rows: DataFrame, order: str, label: str = "label", text: str = "text", sep: str = "") -> DataFrame:
-    """``(label, text)``: each class's texts joined with ``sep`` in ``order``.
-
-    Every class becomes a single value, so a class's whole text must fit in
-    one task; keyword mining therefore counts terms per row instead.
-    """
-    parts = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(text).alias("t"))))
-    return rows.groupBy(label).agg(
-        F.array_join(F.transform(parts, lambda p: p["t"]), sep).alias("text")
-    )
-
-
 @dataclass
 class KeywordModel:
     """The tables of one keyword-mining run, all lazy DataFrames."""

@@ -69,11 +69,6 @@ def read_lexicon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lexicon(read_table(spark, data_dir, "lexicon_lines"))
 
 
-def concat_class_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title's cleaned descriptions joined in posting-id order: ``(label, text)``."""
-    return kw.concat_class_text(cleaned_postings(spark, data_dir), order="posting_id", sep="")
-
-
 def label_one_vs_rest(spark: SparkSession, data_dir: str, target: str = TARGET_TITLE) -> DataFrame:
     """Flag the target title's postings 1 and all others 0: ``(posting_id, label, flag)``."""
     rows = cleaned_postings(spark, data_dir)

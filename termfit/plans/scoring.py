@@ -26,6 +26,7 @@ from termfit.plans.common import (
 from termfit.plans.postings import categorize
 from termfit.sources import models as store
 from termfit.sources.roles import (
+    SLOTS,
     MAX_BANK_MODELS,
     RoleModel,
     load_bank,
@@ -76,16 +77,17 @@ def load_model_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine category models named in the manifest, in list order.
 
     ``(list_order, role_name, model_dir, keywords, weights, intercept)``.  A
-    listed model without stored weights fails the job with its name.
+    listed model without all of its weights fails the job with its name.
     """
     table = model_table(read_table(spark, data_dir, "roles"), read_table(spark, data_dir, "role_weights"))
-    listed = table.where(F.col("list_order").isNotNull())
-    checked = F.when(
-        F.col("weights").isNull(),
-        F.raise_error(F.concat(F.lit("model missing for listed category "), F.col("role_name"))),
-    ).otherwise(F.col("weights"))
-    return listed.select(
-        "list_order", "role_name", "model_dir", "keywords", checked.alias("weights"), "intercept"
+    # A filter is evaluated whatever columns are read afterwards.
+    missing = F.raise_error(F.concat(F.lit("model missing or incomplete for listed category "), F.col("role_name")))
+    complete = F.when(F.col("n_weights") < SLOTS, missing.cast("boolean")).otherwise(F.lit(True))
+    return (
+        table.where(F.col("list_order").isNotNull())
+        .where(complete)
+        .select("list_order", "role_name", "model_dir", "keywords", "weights", "intercept")
+        .orderBy("list_order", "role_name")
     )
 
 

@@ -4,6 +4,6 @@ WITH parts AS (
          regexp_replace(substr(line, strpos(line, chr(9)) + 1), '^\s+|\s+$', '', 'g') AS freq
   FROM lexicon_lines WHERE strpos(line, chr(9)) > 0
 )
-SELECT word, max(CAST(freq AS BIGINT)) AS freq FROM parts
-WHERE word <> '' AND regexp_full_match(freq, '[0-9]{1,18}')
+SELECT word, max(TRY_CAST(freq AS BIGINT)) AS freq FROM parts
+WHERE word <> '' AND regexp_full_match(freq, '[0-9]+') AND TRY_CAST(freq AS BIGINT) IS NOT NULL
 GROUP BY word

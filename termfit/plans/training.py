@@ -312,7 +312,7 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_VOCAB = 4096
 CATEGORY_MIN_DF = 2.0
 CATEGORY_REG = 0.001
-CATEGORY_ITER = 30
+CATEGORY_ITER = 100
 
 
 def train_category_pipelines(spark: SparkSession, data_dir: str, root: str, overwrite: bool = False) -> tuple[str, DataFrame]:

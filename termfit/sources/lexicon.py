@@ -22,8 +22,8 @@ def read_lexicon(lines: DataFrame, line_col: str = "line") -> DataFrame:
     A line is split at its first tab.  The word is the left part without
     leading and trailing spaces (inner spaces and case are kept); the
     frequency is the trimmed right part read as a non-negative whole number.
-    Lines without a tab, with an empty word or with a bad frequency are
-    skipped.  A word listed more than once keeps its largest frequency.
+    Lines without a tab, with an empty word or with a bad frequency (or one
+    beyond a 64-bit number) are skipped.  A word listed more than once keeps its largest frequency.
     """
     line = F.col(line_col)
     tab = F.instr(line, "\t")
@@ -34,7 +34,9 @@ def read_lexicon(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (
         lines.where(tab > 0)
         .select(word.alias("word"), freq_text.alias("freq_text"))
-        .where((F.col("word") != "") & F.col("freq_text").rlike(r"^[0-9]{1,18}$"))
+        .where((F.col("word") != "") & F.col("freq_text").rlike(r"^[0-9]+$"))
+        .select("word", F.col("freq_text").try_cast("bigint").alias("freq"))
+        .where(F.col("freq").isNotNull())
         .groupBy("word")
-        .agg(F.max(F.col("freq_text").cast("bigint")).alias("freq"))
+        .agg(F.max("freq").alias("freq"))
     )

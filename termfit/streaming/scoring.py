@@ -15,13 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termfit.functions.segment import Lexicon
-from termfit.layout import read_table, run_dir
+from termfit.layout import run_dir
 from termfit.operators import score
 from termfit.plans.common import load_lexicon, standard_tokens
 from termfit.plans.scoring import category_bank, served_bank, single_role
 from termfit.sources.roles import RoleModel
 
 
+#: What scoring reads of a résumé; files may hold more columns.
+RESUME_SCHEMA = "resume_id bigint, text string"
+
+
+def resume_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The résumé table of ``data_dir`` as a stream, be it one file or a folder of parts.
+
+    The path is written as a pattern because only those may name a single file.
+    """
+    return spark.readStream.schema(RESUME_SCHEMA).parquet(f"{data_dir.rstrip('/')}/resume[s].parquet")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_resume_stream(
     spark: SparkSession,
     source_dir: str,
@@ -77,26 +94,29 @@ def _run(
     available_now: bool,
     max_files_per_trigger: int | None,
 ):
-    schema = read_table(spark, data_dir, "resumes").schema
     lexicon = load_lexicon(spark, data_dir)
     bank = served_bank(spark, data_dir)
-    source = read_resume_stream(
-        spark, source_dir or data_dir, schema, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
-    )
+    if source_dir is None:
+        source = resume_table_stream(spark, data_dir)
+    else:
+        source = read_resume_stream(spark, source_dir, RESUME_SCHEMA, file_glob, max_files_per_trigger)
+    results = build(source, lexicon, bank)
     root = run_dir(spark, name)
     out = output_dir or f"{root}/out"
-    query = start(build(source, lexicon, bank), out, checkpoint_dir or f"{root}/checkpoint", available_now)
+    query = start(results, out, checkpoint_dir or f"{root}/checkpoint", available_now)
     if not available_now:
         return query
     query.awaitTermination()
-    return spark.read.parquet(out)
+    if not _exists(spark, out):  # nothing has arrived yet
+        return spark.createDataFrame([], results.schema)
+    return spark.read.schema(results.schema).parquet(out)
 
 
 def score_stream(
     spark: SparkSession,
     data_dir: str,
     source_dir: str | None = None,
-    file_glob: str = "resumes.parquet",
+    file_glob: str = "*.parquet",
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     available_now: bool = True,
@@ -123,7 +143,7 @@ def role_fit_stream(
     spark: SparkSession,
     data_dir: str,
     source_dir: str | None = None,
-    file_glob: str = "resumes.parquet",
+    file_glob: str = "*.parquet",
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     available_now: bool = True,

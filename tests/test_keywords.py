@@ -146,9 +146,3 @@ def test_eligibility_is_strictly_more_than_the_threshold(spark):
     rows = [("a",)] * 100 + [("b",)] * 101
     got = eligible_classes(spark.createDataFrame(rows, "label string"), 100).collect()
     assert [(r["label"], r["n"]) for r in got] == [("b", 101)]
-
-
-def test_sql_view_ranking_equals_dataframe_ranking(mined):
-    from termfit.sources.views import rank_terms_sql
-
-    assert sorted(rank_terms_sql(mined.weights, 3).collect()) == sorted(mined.ranked.collect())

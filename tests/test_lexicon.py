@@ -21,6 +21,8 @@ def test_read_lexicon_skips_bad_lines_and_keeps_largest(spark):
         "数据治理 \t -5",
         "技术 选型 \t 77",
         " \t 9",
+        "零开头 \t 0000000000000000000042",
+        "太大 \t 99999999999999999999",
         "小数 \t 1.5",
     ]
     df = spark.createDataFrame([(i + 1, l) for i, l in enumerate(lines)], "line_no int, line string")
@@ -32,6 +34,7 @@ def test_read_lexicon_skips_bad_lines_and_keeps_largest(spark):
         "分布式缓存": 88,
         "接口文档": 120,
         "技术 选型": 77,
+        "零开头": 42,
     }
 
 

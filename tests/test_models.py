@@ -54,3 +54,17 @@ def test_bank_requires_weights(spark):
         load_bank(roles, weights)
     bank = load_bank(roles.where("role_id = 1"), weights)
     assert bank[0].weights == tuple([1.0] + [0.0] * 19)
+
+
+def test_model_bank_is_in_list_order_and_complete(spark, sf0001, scratch):
+    import os
+
+    from termfit.plans.scoring import load_model_bank
+
+    rows = load_model_bank(spark, sf0001).collect()
+    assert [r["list_order"] for r in rows] == list(range(9))
+    os.symlink(f"{sf0001}/roles.parquet", f"{scratch}/roles.parquet")
+    weights = spark.read.parquet(f"{sf0001}/role_weights.parquet")
+    weights.where("not (role_id = 104 and slot = 3)").write.parquet(f"{scratch}/role_weights.parquet")
+    with pytest.raises(Exception, match="missing or incomplete"):
+        load_model_bank(spark, scratch).select("role_name").count()

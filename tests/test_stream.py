@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from termfit.functions.segment import Lexicon
@@ -70,3 +71,27 @@ def test_role_stream_job_resumes_from_its_checkpoint(spark, sf0001, scratch):
     want = score_role_fit(spark, sf0001)
     cols = ["resume_id", "features", "margin", "prediction"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_the_table_as_a_file_or_a_folder(spark, sf0001, scratch, parts):
+    import os
+
+    from termfit.plans.scoring import match_categories
+    from termfit.streaming.scoring import score_stream
+
+    for name in os.listdir(sf0001):
+        if name != "resumes.parquet":
+            os.symlink(f"{sf0001}/{name}", f"{scratch}/{name}")
+    if parts == 1:
+        os.symlink(f"{sf0001}/resumes.parquet", f"{scratch}/resumes.parquet")
+    else:
+        spark.read.parquet(f"{sf0001}/resumes.parquet").repartition(parts).write.parquet(f"{scratch}/resumes.parquet")
+    want = match_categories(spark, sf0001).collect()
+    assert len(want) and sorted(score_stream(spark, scratch).collect()) == sorted(want)
+
+
+def test_stream_over_an_empty_folder_gives_no_rows(spark, sf0001, scratch):
+    from termfit.streaming.scoring import role_fit_stream
+
+    assert role_fit_stream(spark, sf0001, source_dir=scratch).count() == 0
