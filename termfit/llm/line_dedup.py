@@ -17,12 +17,11 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
 from termfit.layout import run_dir, write_table
-from termfit.llm.batches import Remembered, slices
+from termfit.llm.batches import slices
 from termfit.llm.components import components
 
 #: Lines under this many words say too little to be called copies.
@@ -33,13 +32,39 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Share of a line's words that may differ.
 EDITS = 0.1
 
-_DIGITS = str.maketrans("123456789", "000000000")
+_DIGITS = bytes.maketrans(b"123456789", b"000000000")
+_PUNCTUATION = string.punctuation.encode()
+_LOWEST_BITS = np.uint64(0x0101010101010101)
+#: Which bytes are white space, and a random number for every byte.
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_NUMBERS = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
+_BASE = 0xD1342543DE82EF95
+#: Words that are hashed at once.
+_AT_ONCE = 100_000
 
 
-def _word(word: str) -> bytes:
-    """The 64-bit hash of a word's normal form."""
-    plain = word.strip(string.punctuation).lower().translate(_DIGITS).encode("utf-8")
-    return xxhash.xxh64_digest(plain)
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in normal form, the line that each is in, and each text's first line.
+
+    Lines are counted through all texts. A word's hash is a polynomial in its bytes. The sums
+    of all bytes so far give it for many words at once.
+    """
+    normal = [t.lower().encode("utf-8").translate(_DIGITS, _PUNCTUATION) for t in texts]
+    data = np.frombuffer(b"\n".join([*normal, b""]), np.uint8)
+    feeds = np.flatnonzero(data == 10)
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), _AT_ONCE):
+        begin, end = starts[i : i + _AT_ONCE], ends[i : i + _AT_ONCE]
+        part = data[begin[0] : end[-1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_NUMBERS[part] * np.cumprod(np.full(len(part), _BASE, np.uint64)), out=sums[1:])
+        back = np.cumprod(np.full(len(part), pow(_BASE, -1, 2**64), np.uint64))
+        hashes[i : i + _AT_ONCE] = (sums[end - begin[0]] - sums[begin - begin[0]]) * back[begin - begin[0]]
+    hashes ^= hashes >> np.uint64(32)
+    offsets = np.cumsum([0, *(len(n) + 1 for n in normal)])[:-1]
+    return hashes, np.searchsorted(feeds, starts), np.searchsorted(feeds, offsets)
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -52,31 +77,26 @@ def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     pairs[:-1] += words[1:]
     pairs[np.append(starts[1:], len(words)) - 1] = 0  # no pair runs into the next line
     pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    votes = np.unpackbits(pairs.view(np.uint8)).reshape(-1, 64)
-    ones = np.add.reduceat(votes, starts, axis=0, dtype=np.int32)
+    # Eight bits are counted at once, one in each byte, over at most 255 words.
+    cuts = np.union1d(starts, np.arange(0, len(words), 255))
+    counts = np.stack([np.add.reduceat((pairs >> np.uint64(bit)) & _LOWEST_BITS, cuts) for bit in range(8)], axis=1)
+    ones = np.add.reduceat(counts.view(np.uint8), np.searchsorted(cuts, starts), axis=0, dtype=np.int32)
     sizes = np.append(starts[1:], len(words)) - starts - 1
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).ravel()
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, pos, line, simhash`` for every line of ``MIN_WORDS`` or more words."""
-    known = Remembered(_word)
-    for part in slices(batches, 200):
-        owner, places, keys, hashes, sizes = [], [], [], [], []
-        for row, text in enumerate(part.column(1).to_pylist()):
-            for pos, line in enumerate(text.split("\n")):
-                words = b"".join(map(known.__getitem__, line.split()))
-                if len(words) >= 8 * MIN_WORDS:
-                    owner.append(row)
-                    places.append(pos)
-                    keys.append(hashlib.md5(words, usedforsecurity=False).digest())
-                    hashes.append(words)
-                    sizes.append(len(words) // 8)
-        found = np.empty(0, np.int64)
-        if sizes:
-            found = simhashes(np.frombuffer(b"".join(hashes), np.uint64), np.cumsum(sizes) - sizes)
+    for part in slices(batches, 50):
+        words, line, first = hashed_words(part.column(1).to_pylist())
+        number, starts, sizes = np.unique(line, return_index=True, return_counts=True)
+        long = sizes >= MIN_WORDS
+        owner = np.searchsorted(first, number[long], side="right") - 1
+        raw = memoryview(words.tobytes())
+        keys = [hashlib.md5(raw[8 * a : 8 * (a + n)], usedforsecurity=False).digest() for a, n in zip(starts[long], sizes[long])]
+        found = simhashes(words, starts)[long] if len(words) else np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays(
-            [part.column(0).take(pa.array(owner, pa.int64())), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), pa.array(found)],
+            [part.column(0).take(pa.array(owner)), pa.array((number[long] - first[owner]).astype(np.int32)), pa.array(keys, pa.binary()), pa.array(found)],
             names=["doc_id", "pos", "line", "simhash"],
         )
 
@@ -96,8 +116,10 @@ def word_letters(lines: pd.Series) -> pd.Series:
 
     Edits of such a string are edits of words, and its length stays small.
     """
-    letter = Remembered(lambda w: chr(0x20000 + int.from_bytes(_word(w)) % 0xE0000), 200_000)
-    return lines.map(lambda line: "".join(letter[w] for w in line.split()), na_action="ignore")
+    words, line, _ = hashed_words([text or "" for text in lines])
+    letters = (words % np.uint64(0xE0000) + np.uint64(0x20000)).astype("<u4")
+    cuts = np.searchsorted(line, np.arange(len(lines) + 1))
+    return pd.Series([letters[a:b].tobytes().decode("utf-32-le") for a, b in zip(cuts, cuts[1:])], dtype=object)
 
 
 def similar_lines(a: Column, b: Column) -> Column:
@@ -114,6 +136,47 @@ def similar_lines(a: Column, b: Column) -> Column:
     return (F.abs(F.length(a) - F.length(b)) <= most) & distance.between(0, most)
 
 
+def _differ(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def _renamed(df: DataFrame) -> DataFrame:
+    """``df`` as the other side of a join with itself: every column name ends in 2."""
+    return df.toDF(*[f"{c}2" for c in df.columns])
+
+
+def similar_groups(lines: DataFrame, folder: str) -> DataFrame:
+    """``id, component`` for ``lines`` (``id, simhash, t``, see :func:`word_letters`).
+
+    Lines that are similar, directly or through others, share a component. Thousands of
+    variants of one line all meet in the same blocks. To find their component without
+    looking at every pair, each is first compared with two lines of every block. After
+    that only pairs of lines from different components can still change anything.
+    """
+    keyed = lines.select("id", F.explode(_block_keys(F.col("simhash"))).alias("block"))
+    hubs = keyed.groupBy("block").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    hubs = keyed.join(hubs, "block").select("id", F.explode(F.array("low", "high")).alias("id2")).where("id != id2")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.select(F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("id2")).distinct()
+        both = both.join(lines, "id").join(_renamed(lines), "id2").where(_differ("simhash", "simhash2") <= DIFFERENT_BITS)
+        return both.where(similar_lines(F.col("t"), F.col("t2"))).select("id", "id2")
+
+    first = components(verified(hubs).toDF("a", "b")).withColumnRenamed("node", "id")
+    first = lines.select("id", "simhash").join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = write_table(first, f"{folder}/first")
+
+    keyed = first.withColumn("block", F.explode(_block_keys(F.col("simhash"))))
+    mixed = keyed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    keyed = write_table(keyed.join(mixed.select("block"), "block"), f"{folder}/mixed")
+    apart = (F.col("block") == F.col("block2")) & (F.col("component") < F.col("component2"))
+    rest = verified(keyed.join(_renamed(keyed), apart & (_differ("simhash", "simhash2") <= DIFFERENT_BITS)))
+    names = first.select("id", "component")
+    rest = rest.join(names, "id").join(_renamed(names), "id2").select(F.col("component").alias("a"), F.col("component2").alias("b"))
+    merged = components(rest).select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return names.join(merged, "component", "left").select("id", F.coalesce("root", "component").alias("component"))
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, positions``: the lines (from 0) of each document that occur earlier.
 
@@ -128,28 +191,19 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("simhash").alias("simhash"))
     distinct = write_table(distinct.withColumn("id", F.monotonically_increasing_id()), f"{folder}/distinct")
 
+    # Lines that some other line may be similar to.
     keyed = distinct.select("id", "simhash", F.explode(_block_keys(F.col("simhash"))).alias("block"))
-    other = keyed.select(F.col("id").alias("id2"), F.col("simhash").alias("simhash2"), F.col("block").alias("block2"))
-    differ = F.bit_count(F.col("simhash").bitwiseXOR(F.col("simhash2")))
-    met = keyed.join(other, (F.col("block") == F.col("block2")) & (F.col("id") < F.col("id2")) & (differ <= DIFFERENT_BITS))
-    pairs = write_table(met.select("id", "id2").distinct(), f"{folder}/pairs")
-
-    # The texts of the lines in question, from where they occur first.
-    asked = pairs.select("id").union(pairs.select("id2")).distinct().join(distinct.select("id", "first"), "id")
-    wanted = asked.select("id", F.col("first.doc_id").alias("of"), F.col("first.pos").alias("at"))
+    near = (F.col("block") == F.col("block2")) & (F.col("id") != F.col("id2")) & (_differ("simhash", "simhash2") <= DIFFERENT_BITS)
+    asked = keyed.join(_renamed(keyed), near, "left_semi").select("id").distinct()
+
+    # Their texts, from where they occur first.
+    wanted = asked.join(distinct, "id").select("id", "simhash", F.col("first.doc_id").alias("of"), F.col("first.pos").alias("at"))
     texts = (
         slim.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")))
-        .select("id", word_letters(F.get(F.split("text", "\n"), F.col("at"))).alias("t"))
+        .select("id", "simhash", word_letters(F.get(F.split("text", "\n"), F.col("at"))).alias("t"))
         .dropDuplicates(["id"])
     )
-    texts = write_table(texts, f"{folder}/texts")
-    edges = (
-        pairs.join(texts, "id")
-        .join(texts.select(F.col("id").alias("id2"), F.col("t").alias("t2")), "id2")
-        .where(similar_lines(F.col("t"), F.col("t2")))
-        .select(F.col("id").alias("a"), F.col("id2").alias("b"))
-    )
-    groups = components(edges).withColumnRenamed("node", "id")
+    groups = similar_groups(write_table(texts, f"{folder}/texts"), folder)
     named = distinct.join(groups, "id", "left").select("line", "first", "n", "component")
     fuzzy = named.where(F.col("component").isNotNull())
     keepers = fuzzy.groupBy("component").agg(F.min("first").alias("keep"))
