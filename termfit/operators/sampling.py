@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termfit.functions.text import unit_hash
+from termfit.layout import run_dir, write_table
 
 # Salts of the hash orders used for negatives, their count and the split.
 NEG_SALT = "neg"
@@ -22,11 +23,8 @@ SPLIT_SALT = "split"
 
 TRAIN_FRACTION = 0.7
 
-# Bounds on the bucket grid used to find each target's cut-off: at most this
-# many (target, bucket) cells, and between MIN and MAX buckets.
-MAX_GRID_CELLS = 50_000_000
-MIN_BUCKETS = 1 << 4
-MAX_BUCKETS = 1 << 16
+# Leading bits, after the first 1, that tell the buckets of a hash apart.
+STEP_BITS = 5
 
 
 def split_of(id_col: str | Column, train_fraction: float = TRAIN_FRACTION, salt: str = SPLIT_SALT) -> Column:
@@ -46,29 +44,40 @@ def uniform_count(target: str, n: int, salt: str = SIZE_SALT) -> int:
     return int(math.floor(u * n)) + 1
 
 
-def _buckets_for(n_targets: int, n_keys: int) -> int:
-    """About sqrt(n_keys) buckets: the grid and the one ranked bucket stay small.
+def hash_bucket(h: Column) -> Column:
+    """A bucket for each 32-bit hash, in hash order, as wide as 1/32 to 1/64 of the hashes before it.
 
-    With 10**11 keys this gives 65536 buckets of about 1.5 million keys; the
-    grid is also capped at ``MAX_GRID_CELLS`` cells.
+    Buckets are told apart by the position of the first 1 and the ``STEP_BITS`` bits after
+    it, so there are fewer than a thousand, fine for small hashes and coarse for large ones.
     """
-    b = MIN_BUCKETS
-    while b < MAX_BUCKETS and b * b < n_keys:
-        b *= 2
-    while b > MIN_BUCKETS and n_targets * b > MAX_GRID_CELLS:
-        b //= 2
-    return b
-
-
-def take_in_hash_order(
-    keys: DataFrame,
-    targets: DataFrame,
-    id_col: str,
-    label: str = "label",
-    salt: str = NEG_SALT,
-    n_targets: int | None = None,
-    n_keys: int | None = None,
-) -> DataFrame:
+    dropped = F.greatest(F.length(F.bin(h)) - F.lit(STEP_BITS + 1), F.lit(0))
+    return (dropped * 2**STEP_BITS + F.call_function("shiftright", h, dropped)).cast("int")
+
+
+def needed_buckets(keys: DataFrame, targets: DataFrame, label: str = "label") -> DataFrame:
+    """``target, _b, _others, _left``: the buckets from which each target takes rows.
+
+    ``_others`` counts the rows of other classes there. ``_left`` is null where all of them
+    are taken, else how many are; a target has at most one such bucket.
+    """
+    counts = keys.groupBy(label, "_b").agg(F.sum("copies").alias("_c"))
+    total = counts.groupBy("_b").agg(F.sum("_c").alias("_all"))
+    own = counts.select(F.col(label).alias("target"), "_b", F.col("_c").alias("_own"))
+    before = Window.partitionBy("target").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    others = F.col("_all") - F.coalesce("_own", F.lit(0))
+    last = (33 - STEP_BITS) * 2**STEP_BITS - 1
+    return (
+        targets.select("target", "need", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("_b"))
+        .join(F.broadcast(total), "_b")
+        .join(own, ["target", "_b"], "left")
+        .select("target", "_b", "need", others.alias("_others"))
+        .withColumn("_room", F.col("need") - F.coalesce(F.sum("_others").over(before), F.lit(0)))
+        .where("_others > 0 and _room > 0")
+        .select("target", "_b", "_others", F.when(F.col("_others") > F.col("_room"), F.col("_room")).alias("_left"))
+    )
+
+
+def take_in_hash_order(keys: DataFrame, targets: DataFrame, id_col: str, label: str = "label", salt: str = NEG_SALT) -> DataFrame:
     """For every target, the first ``need`` rows of other classes in hash order.
 
     ``keys`` has one row per distinct id with its ``label`` and ``copies``
@@ -76,61 +85,27 @@ def take_in_hash_order(
     ``targets`` has ``(target, need)``.  Rows are ordered by
     ``h(salt, id)``, then id; copies of an id are adjacent.  The result is
     ``(target, <keys columns>, take)`` where ``take`` is how many copies of the
-    id are chosen for the target.
+    id are chosen for the target.  Rows without a label belong to no class and
+    are never taken.
 
-    The cut-off of every target is found without ordering all rows in one
-    task: the 32-bit hash is cut into buckets, per-bucket counts (summed
-    map-side) give each target the bucket where its running count of other
-    rows reaches ``need``; rows in earlier buckets are taken whole and only
-    the rows of that one bucket are ranked, per target.
+    Rows are counted by bucket of their hash (see :func:`hash_bucket`).  A
+    target takes whole buckets as long as they fit, and only the rows of the
+    one bucket that does not fit are ranked, about 1/32 of what it needs.
     """
-    n_targets = targets.count() if n_targets is None else n_targets
-    n_keys = keys.count() if n_keys is None else n_keys
-    buckets = _buckets_for(max(n_targets, 1), n_keys)
-    shift = 32 - int(math.log2(buckets))
-    k = keys.withColumn("_h", unit_hash(salt, id_col)).withColumn(
-        "_b", F.shiftright(F.col("_h"), shift).cast("int")
-    )
-    total = k.groupBy("_b").agg(F.sum("copies").alias("_c"))
-    own = (
-        k.join(targets.select(F.col("target").alias(label)), label)
-        .groupBy(F.col(label).alias("target"), "_b")
-        .agg(F.sum("copies").alias("_o"))
-    )
-    grid = targets.select("target", "need", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
-    cum = Window.partitionBy("target").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (
-        grid.join(F.broadcast(total), "_b", "left")
-        .join(own, ["target", "_b"], "left")
-        .select(
-            "target",
-            "need",
-            "_b",
-            (F.coalesce("_c", F.lit(0)) - F.coalesce("_o", F.lit(0))).alias("_others"),
-        )
-        .withColumn("_before", F.coalesce(F.sum("_others").over(cum), F.lit(0)))
-    )
-    whole = cells.where(
-        (F.col("_others") > 0) & (F.col("_before") + F.col("_others") <= F.col("need"))
-    ).select("target", "_b")
-    edge = cells.where(
-        (F.col("_before") < F.col("need")) & (F.col("_before") + F.col("_others") > F.col("need"))
-    ).select("target", "_b", (F.col("need") - F.col("_before")).alias("_left"))
-
-    key_cols = [c for c in keys.columns]
-    taken_whole = (
-        k.join(whole, "_b")
-        .where(F.col(label) != F.col("target"))
-        .select("target", *key_cols, F.col("copies").alias("take"))
-    )
+    h = unit_hash(salt, id_col)
+    k = keys.where(F.col(label).isNotNull()).withColumn("_h", h).withColumn("_b", hash_bucket(F.col("_h")))
+    cells = write_table(needed_buckets(k, targets, label), run_dir(keys.sparkSession, "buckets"))
+    last = cells.agg(F.max("_b")).first()[0]
+    # Rows beyond the last bucket that any target needs are not even shuffled.
+    met = k.where(F.col("_b") <= F.lit(last)).join(cells, "_b").where(F.col(label) != F.col("target"))
+    taken_whole = met.where("_left is null").select("target", *keys.columns, F.col("copies").alias("take"))
     ranked = Window.partitionBy("target").orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, -1)
     taken_edge = (
-        k.join(edge, "_b")
-        .where(F.col(label) != F.col("target"))
+        met.where("_left is not null")
         .withColumn("_prev", F.coalesce(F.sum("copies").over(ranked), F.lit(0)))
         .withColumn("take", F.least(F.col("copies"), F.col("_left") - F.col("_prev")))
         .where(F.col("take") > 0)
-        .select("target", *key_cols, "take")
+        .select("target", *keys.columns, "take")
     )
     return taken_whole.unionByName(taken_edge)
 
@@ -145,8 +120,10 @@ def expand_copies(df: DataFrame, count: str = "take", chunk: int = COPY_CHUNK) -
 
     A row with more than ``chunk`` copies (one posting repeated a billion
     times, say) is first cut into chunk rows, which alone are redistributed,
-    so no single task generates all of its copies.
+    so no single task generates all of its copies.  The rows are written to the
+    shared folder first, since both kinds are read from them.
     """
+    df = write_table(df, run_dir(df.sparkSession, "copies"))
     c = F.col(count)
     cold = df.where(c <= chunk)
     hot = (

@@ -117,7 +117,7 @@ def _negatives(spark: SparkSession, data_dir: str, target: str, uniform: bool) -
     n = keys.where(F.col("label") == target).agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
     need = uniform_count(target, n) if uniform else n
     targets = spark.createDataFrame([(target, need)], "target string, need long")
-    chosen = take_in_hash_order(keys, targets, "posting_id", n_targets=1)
+    chosen = take_in_hash_order(keys, targets, "posting_id")
     return expand_copies(chosen.select("posting_id", "label", "take"))
 
 

@@ -34,10 +34,9 @@ def _keys(seed=7, n=300):
     return [(rng.randrange(10**15, 10**16), rng.choice(labels), 1 + (rng.random() < 0.1) * rng.randrange(1, 4)) for _ in range(n)]
 
 
-@pytest.mark.parametrize("buckets", [2, 8, 1 << 16])
-def test_take_in_hash_order_matches_brute_force(spark, monkeypatch, buckets):
-    monkeypatch.setattr(sampling, "MIN_BUCKETS", min(buckets, 1 << 10))
-    monkeypatch.setattr(sampling, "MAX_BUCKETS", buckets)
+@pytest.mark.parametrize("step_bits", [0, 2, 5])
+def test_take_in_hash_order_matches_brute_force(spark, monkeypatch, step_bits):
+    monkeypatch.setattr(sampling, "STEP_BITS", step_bits)
     keys = {k[0]: k for k in _keys()}.values()
     df = spark.createDataFrame(list(keys), "id long, label string, copies long")
     needs = {"hot": 120, "a": 7, "b": 0, "c": 10_000}
@@ -49,6 +48,24 @@ def test_take_in_hash_order_matches_brute_force(spark, monkeypatch, buckets):
         assert all(r["label"] != r["target"] for r in got)
 
 
+def test_buckets_follow_the_hash_order_and_stay_few(spark):
+    hashes = sorted({0, 1, 2, 2**32 - 1, *(2**i + d for i in range(2, 32) for d in (-1, 0, 1)), *(random.Random(1).choices(range(2**32), k=500))})
+    df = spark.createDataFrame([(x,) for x in hashes], "h long").select("h", sampling.hash_bucket(F.col("h")).alias("b"))
+    found = [r.b for r in sorted(df.collect())]
+    assert found == sorted(found) and found[0] == 0 and found[-1] == (33 - sampling.STEP_BITS) * 2**sampling.STEP_BITS - 1
+
+
+def test_many_small_targets_rank_few_rows(spark):
+    labels = F.concat(F.lit("t"), (F.col("id") % 300).cast("string"))
+    keys = spark.range(30_000).select("id", labels.alias("label"), F.lit(1).alias("copies"))
+    keys = keys.withColumn("_b", sampling.hash_bucket(sampling.unit_hash("neg", "id")))
+    targets = keys.groupBy(F.col("label").alias("target")).agg(F.count("*").alias("need"))
+    cells = sampling.needed_buckets(keys, targets)
+    taken, ranked = cells.agg(F.sum(F.coalesce("_left", "_others")), F.sum(F.when(F.col("_left").isNotNull(), F.col("_others")))).first()
+    assert taken == 30_000 and (ranked or 0) <= taken / 8
+    assert take_in_hash_order(keys.drop("_b"), targets.where("false"), "id").count() == 0
+
+
 def test_split_is_reproducible_and_about_seventy_percent(spark):
     df = spark.range(0, 20000).select(F.col("id").alias("posting_id"))
     a = df.select("posting_id", split_of("posting_id").alias("s"))
