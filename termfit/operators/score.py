@@ -1,17 +1,15 @@
 """Scoring text with linear keyword-presence models.
 
-A served model bank is small and bounded (checked when it is loaded), so each
-model is compiled into Spark expressions: the keyword hits of a row are found
-with one hash-based ``array_intersect`` against all keywords of the bank, each
-presence bit is a lookup in that short hit list, and the margin is a literal
-weighted sum.  Scoring is then a single projection: no join, no shuffle and no
-Python.  A bank beyond the limit is matched by :func:`match_bank_joined`, which
-joins row tokens to the keyword table and never pairs a row with a model it
-does not hit.
+The models of a bank travel in the query itself: the keyword hits of a row are
+found with one hash-based ``array_intersect`` against all keywords of the bank,
+and each presence bit is a lookup in that short hit list.  Scoring is then a
+single projection: no join, no shuffle and no Python.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from termfit.sources.roles import SLOTS, RoleModel
 
 
 def _lit_array(words) -> Column:
-    return F.array(*[F.lit(w) for w in words]).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(words))), "array<string>")
 
 
 def keyword_hits(tokens: str | Column, models: list[RoleModel]) -> Column:
@@ -101,20 +99,27 @@ def score_bank(df: DataFrame, models: list[RoleModel], tokens: str = "tokens", k
     )
 
 
+def _bank_column(models: list[RoleModel]) -> Column:
+    """The models as one constant, whose size in the plan does not grow with their number."""
+    rows = [{"name": m.name, "keywords": m.keywords, "weights": m.weights, "intercept": m.intercept} for m in models]
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<name:string,keywords:array<string>,weights:array<double>,intercept:double>>")
+
+
 def match_bank(df: DataFrame, models: list[RoleModel], tokens: str = "tokens", keep=("resume_id",)) -> DataFrame:
     """``keep + categories``: names of every model predicting 1, in bank order.
 
     The decisions are independent (not an argmax): any number may match, and
-    a row matching none keeps an empty array.
+    a row matching none keeps an empty array.  Weights are added in slot order.
     """
+
+    def accepts(model: Column) -> Column:
+        weight_of = lambda word, weight: F.when(F.array_contains("_hits", word), weight).otherwise(0.0)
+        found = F.zip_with(model["keywords"], model["weights"], weight_of)
+        return F.aggregate(found, model["intercept"], lambda margin, weight: margin + weight) > 0
+
     hits = df.select(*keep, keyword_hits(tokens, models).alias("_hits"))
-    names = [
-        F.when(mg > 0, F.lit(m.name))
-        for m, mg in zip(models, bank_margins("_hits", models))
-    ]
-    return hits.select(
-        *keep, F.filter(F.array(*names), lambda x: x.isNotNull()).alias("categories")
-    )
+    accepted = F.filter(_bank_column(models), accepts)
+    return hits.select(*keep, F.transform(accepted, lambda m: m["name"]).alias("categories"))
 
 
 def keyword_hit_lists(df: DataFrame, models: list[RoleModel], tokens: str = "tokens", keep=("resume_id",)) -> DataFrame:
@@ -132,77 +137,3 @@ def keyword_hit_lists(df: DataFrame, models: list[RoleModel], tokens: str = "tok
     return hits.select(*keep, F.inline(F.array(*entries))).select(
         *keep, "role_id", "hits", F.size("hits").alias("n_hits")
     )
-
-
-# Most models with a positive intercept (accepting rows without any hit)
-# that the join-based matcher keeps as a literal list.
-MAX_ALWAYS_ACCEPTING = 100_000
-
-
-def match_bank_joined(
-    df: DataFrame,
-    keywords: DataFrame,
-    models: DataFrame,
-    tokens: str = "tokens",
-    keep=("resume_id",),
-) -> DataFrame:
-    """``keep + categories`` for a model bank too large to compile into expressions.
-
-    ``keywords`` holds ``(role_id, slot, keyword, weight)`` and ``models``
-    ``(role_id, role_name, list_order, intercept)``.  Rows are numbered and
-    checkpointed, their distinct tokens are joined to the keyword table, so
-    only actual keyword hits become (row, model) pairs; a hit model's margin
-    is its intercept plus the weights of its hit slots.  A model none of whose
-    keywords occurs keeps its intercept as margin, so the few models with a
-    positive intercept accept every row that misses them; they are kept as a
-    literal list.  Categories come back in list order and a row matching
-    nothing keeps an empty array.
-    """
-    rows = (
-        df.select(*keep, F.col(tokens).alias("_tokens"))
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    scored = (
-        rows.select("_row", F.explode(F.array_distinct("_tokens")).alias("keyword"))
-        .join(keywords.select("role_id", "keyword", "weight"), "keyword")
-        .groupBy("_row", "role_id")
-        .agg(F.sum("weight").alias("_hit_weight"))
-        .join(models.select("role_id", "role_name", "list_order", "intercept"), "role_id")
-        .select(
-            "_row",
-            F.struct(
-                "list_order",
-                "role_id",
-                "role_name",
-                (F.col("intercept") + F.col("_hit_weight") > 0).alias("accept"),
-            ).alias("m"),
-        )
-    )
-    per_row = scored.groupBy("_row").agg(F.collect_list("m").alias("_hits"))
-    always = models.where(F.col("intercept") > 0).select("list_order", "role_id", "role_name")
-    always = always.limit(MAX_ALWAYS_ACCEPTING + 1).collect()
-    if len(always) > MAX_ALWAYS_ACCEPTING:
-        raise ValueError(f"more than {MAX_ALWAYS_ACCEPTING} models accept rows without any keyword")
-    hit = F.coalesce(F.col("_hits"), F.array().cast("array<struct<list_order:int,role_id:int,role_name:string,accept:boolean>>"))
-    accepted = F.transform(
-        F.filter(hit, lambda m: m["accept"]),
-        lambda m: F.struct(m["list_order"].alias("list_order"), m["role_id"].alias("role_id"), m["role_name"].alias("role_name")),
-    )
-    if always:
-        lit_always = F.array(
-            *[
-                F.struct(
-                    F.lit(a["list_order"]).cast("int").alias("list_order"),
-                    F.lit(a["role_id"]).cast("int").alias("role_id"),
-                    F.lit(a["role_name"]).alias("role_name"),
-                )
-                for a in always
-            ]
-        )
-        hit_ids = F.transform(hit, lambda m: m["role_id"])
-        unhit = F.filter(lit_always, lambda a: ~F.array_contains(hit_ids, a["role_id"]))
-        accepted = F.concat(accepted, unhit)
-    return rows.join(per_row, "_row", "left").select(
-        *keep, F.transform(F.array_sort(accepted), lambda m: m["role_name"]).alias("categories")
-    )

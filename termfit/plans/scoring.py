@@ -2,8 +2,8 @@
 
 The served bank holds one single-role model (the product-manager role) and
 nine category models with a list position.  Models are read once per run from
-``roles`` and ``role_weights`` and compiled into expressions, so scoring is
-one projection over the text table.
+``roles`` and ``role_weights``, or from the manifest of a training job, and
+travel in the query, so scoring is one projection over the text table.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from termfit.plans.postings import categorize
 from termfit.sources import models as store
 from termfit.sources.roles import (
     SLOTS,
-    MAX_BANK_MODELS,
     RoleModel,
     load_bank,
     model_table,
@@ -41,13 +40,26 @@ def served_bank(spark: SparkSession, data_dir: str) -> list[RoleModel]:
     return load_bank(read_table(spark, data_dir, "roles"), read_table(spark, data_dir, "role_weights"))
 
 
-def single_role(bank: list[RoleModel], role_id: int = ROLE_ID) -> RoleModel:
-    found = [m for m in bank if m.role_id == role_id]
+def single_role(spark: SparkSession, data_dir: str, manifest: str | None = None, role_id: int = ROLE_ID) -> RoleModel:
+    """One model: a saved one when a ``manifest`` is given, else a served one, read alone."""
+    if manifest:
+        found = [m for m in store.load_models(spark, manifest) if m.role_id == role_id]
+    else:
+        role = read_table(spark, data_dir, "roles").where(F.col("role_id") == role_id)
+        found = load_bank(role, read_table(spark, data_dir, "role_weights"))
     if not found:
         raise ValueError(f"role {role_id} is not in the model bank")
     return found[0]
 
 
+def category_models(spark: SparkSession, data_dir: str, manifest: str | None = None) -> list[RoleModel]:
+    """The models with a list position, in list order: those saved under ``manifest``, else the served ones."""
+    if manifest:
+        return category_bank(store.load_models(spark, manifest))
+    listed = read_table(spark, data_dir, "roles").where(F.col("list_order").isNotNull())
+    return load_bank(listed, read_table(spark, data_dir, "role_weights"))
+
+
 def category_bank(bank: list[RoleModel]) -> list[RoleModel]:
     """The models that have a list position, in list order."""
     return [m for m in bank if m.list_order is not None]
@@ -94,9 +106,12 @@ def load_model_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- résumés ------------------------------------------------------------------
 
 
-def score_role_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every résumé scored against the single role: bits, margin, probability, fit decision."""
-    model = single_role(served_bank(spark, data_dir))
+def score_role_fit(spark: SparkSession, data_dir: str, manifest: str | None = None, role_id: int = ROLE_ID) -> DataFrame:
+    """Every résumé scored against one role: bits, margin, probability, fit decision.
+
+    With the ``manifest`` of models that a training job saved, ``role_id`` is one of them.
+    """
+    model = single_role(spark, data_dir, manifest, role_id)
     rows = resume_tokens(spark, data_dir, load_lexicon(spark, data_dir))
     return score.score_one(rows, model)
 
@@ -120,22 +135,13 @@ def to_dense_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select("resume_id", vector_to_array("vector").alias("values"))
 
 
-def match_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_categories(spark: SparkSession, data_dir: str, manifest: str | None = None) -> DataFrame:
     """Every category each résumé fits, in list order: ``(resume_id, categories)``.
 
-    A bank of up to ``MAX_BANK_MODELS`` categories is compiled into one
-    projection; a larger one is matched by joining résumé tokens to the
-    keyword table instead.
+    With the ``manifest`` of models that a training job saved, those are the categories.
     """
-    roles = read_table(spark, data_dir, "roles").where(F.col("list_order").isNotNull())
-    rows = resume_tokens(spark, data_dir, load_lexicon(spark, data_dir))
-    if roles.count() <= MAX_BANK_MODELS:
-        bank = category_bank(served_bank(spark, data_dir))
-        return score.match_bank(rows, bank)
-    weights = role_weight_table(read_table(spark, data_dir, "role_weights"))
-    keywords = role_keywords(roles).join(weights, ["role_id", "slot"]).where(F.col("keyword") != "")
-    meta = roles.select("role_id", "role_name", "list_order", "intercept")
-    return score.match_bank_joined(rows, keywords, meta)
+    bank = category_models(spark, data_dir, manifest)
+    return score.match_bank(resume_tokens(spark, data_dir, load_lexicon(spark, data_dir)), bank)
 
 
 def role_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,14 +173,14 @@ def match_texts(spark: SparkSession, data_dir: str, texts: list[str]) -> DataFra
     """Categories of a handful of texts (for example one request), in list order."""
     lex = load_lexicon(spark, data_dir)
     rows = texts_frame(spark, texts).withColumn("tokens", standard_tokens(lex, F.coalesce("text", F.lit(""))))
-    return score.match_bank(rows, category_bank(served_bank(spark, data_dir)))
+    return score.match_bank(rows, category_models(spark, data_dir))
 
 
 def role_fit_texts(spark: SparkSession, data_dir: str, texts: list[str]) -> DataFrame:
     """The single-role decision for a handful of texts, as :func:`score_role_fit` gives it."""
     lex = load_lexicon(spark, data_dir)
     rows = texts_frame(spark, texts).withColumn("tokens", standard_tokens(lex, F.coalesce("text", F.lit(""))))
-    return score.score_one(rows, single_role(served_bank(spark, data_dir)))
+    return score.score_one(rows, single_role(spark, data_dir))
 
 
 # --- postings -----------------------------------------------------------------
@@ -188,7 +194,7 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_postings_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = single_role(served_bank(spark, data_dir))
+    model = single_role(spark, data_dir)
     rows = tokenized_postings(spark, data_dir, load_lexicon(spark, data_dir))
     rows = rows.where(split_of("posting_id") == "test").withColumn("flag", flag_target("label", TARGET_TITLE))
     return score.score_one(rows, model, keep=("posting_id", "label", "flag"))
@@ -215,7 +221,7 @@ def evaluate_model_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass over the test rows computes all nine decisions and one global
     aggregate counts them; the result has one row per category.
     """
-    bank = category_bank(served_bank(spark, data_dir))
+    bank = category_models(spark, data_dir)
     rows = tokenized_postings(spark, data_dir, load_lexicon(spark, data_dir))
     rows = categorize(rows, read_table(spark, data_dir, "title_categories"))
     rows = rows.where(split_of("posting_id") == "test")

@@ -19,8 +19,8 @@ from termfit.functions.text import parse_keyword_list
 # Keyword slots per model.
 SLOTS = 20
 
-# Largest model bank that is collected and compiled into expressions.
-MAX_BANK_MODELS = 1000
+# Largest model bank that is collected: about 1 KB a model goes to every task.
+MAX_BANK_MODELS = 20_000
 
 
 @dataclass(frozen=True)
@@ -86,10 +86,9 @@ def load_bank(
     Models are returned in list order (models without one last, by id).  A
     model with no weights at all is an error.
     """
-    n = roles.count()
-    if n > max_models:
-        raise ValueError(f"model bank of {n} models exceeds the limit of {max_models}")
-    rows = model_table(roles, weights, slots).collect()
+    rows = model_table(roles, weights, slots).limit(max_models + 1).collect()
+    if len(rows) > max_models:
+        raise ValueError(f"the model bank exceeds the limit of {max_models} models")
     missing = [r["role_id"] for r in rows if r["weights"] is None]
     if missing:
         raise ValueError(f"no weights stored for models {sorted(missing)}")

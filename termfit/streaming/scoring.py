@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from termfit.functions.segment import Lexicon
 from termfit.layout import run_dir
 from termfit.operators import score
-from termfit.plans.common import load_lexicon, standard_tokens
-from termfit.plans.scoring import category_bank, served_bank, single_role
+from termfit.plans.common import ROLE_ID, load_lexicon, standard_tokens
+from termfit.plans.scoring import category_models, single_role
 from termfit.sources.roles import RoleModel
 
 
@@ -95,12 +95,11 @@ def _run(
     max_files_per_trigger: int | None,
 ):
     lexicon = load_lexicon(spark, data_dir)
-    bank = served_bank(spark, data_dir)
     if source_dir is None:
         source = resume_table_stream(spark, data_dir)
     else:
         source = read_resume_stream(spark, source_dir, RESUME_SCHEMA, file_glob, max_files_per_trigger)
-    results = build(source, lexicon, bank)
+    results = build(source, lexicon)
     root = run_dir(spark, name)
     out = output_dir or f"{root}/out"
     query = start(results, out, checkpoint_dir or f"{root}/checkpoint", available_now)
@@ -121,10 +120,12 @@ def score_stream(
     checkpoint_dir: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    manifest: str | None = None,
 ):
     """Score arriving résumé files with the nine category models.
 
-    Models and lexicon come from ``data_dir`` and are fixed for the run;
+    Models and lexicon come from ``data_dir``, or the models from the
+    ``manifest`` of a training job, and are fixed for the run;
     résumé files are read from ``source_dir`` (by default the résumé table in
     ``data_dir``).  With ``available_now`` the stream processes what has
     arrived, stops and returns the appended results ``(resume_id,
@@ -134,7 +135,7 @@ def score_stream(
     """
     return _run(
         spark, data_dir, "category-stream",
-        lambda src, lex, bank: category_results(src, lex, category_bank(bank)),
+        lambda src, lex: category_results(src, lex, category_models(spark, data_dir, manifest)),
         source_dir, file_glob, output_dir, checkpoint_dir, available_now, max_files_per_trigger,
     )
 
@@ -148,6 +149,8 @@ def role_fit_stream(
     checkpoint_dir: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    manifest: str | None = None,
+    role_id: int = ROLE_ID,
 ):
     """Score arriving résumé files with the single role model, like :func:`score_stream`.
 
@@ -155,6 +158,6 @@ def role_fit_stream(
     """
     return _run(
         spark, data_dir, "role-stream",
-        lambda src, lex, bank: role_results(src, lex, single_role(bank)),
+        lambda src, lex: role_results(src, lex, single_role(spark, data_dir, manifest, role_id)),
         source_dir, file_glob, output_dir, checkpoint_dir, available_now, max_files_per_trigger,
     )

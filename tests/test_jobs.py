@@ -149,11 +149,21 @@ def test_fit_classifier_reaches_the_minimum_on_real_examples(spark, sf001):
     np.testing.assert_allclose(w, w_ref, rtol=1e-3, atol=1e-4)
 
 
-def test_large_bank_path_gives_the_same_categories(spark, sf0001, monkeypatch):
-    compiled = sorted((r["resume_id"], tuple(r["categories"])) for r in scoring.match_categories(spark, sf0001).collect())
-    monkeypatch.setattr(scoring, "MAX_BANK_MODELS", 0)
-    joined = sorted((r["resume_id"], tuple(r["categories"])) for r in scoring.match_categories(spark, sf0001).collect())
-    assert joined == compiled
+def test_saved_models_score_tables_and_streams(spark, sf001, scratch):
+    from termfit.streaming.scoring import role_fit_stream, score_stream
+
+    report = training.train_role_classifiers(spark, sf001, f"{scratch}/models").collect()
+    manifest = f"{scratch}/models/manifest"
+    bank = scoring.store.load_models(spark, manifest)
+    assert [m.name for m in bank] == sorted(r["label"] for r in report)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    matched = scoring.match_categories(spark, sf001, manifest)
+    assert rows(matched) == rows(score_stream(spark, sf001, manifest=manifest))
+    for m in bank[:2]:
+        fit = scoring.score_role_fit(spark, sf001, manifest, m.role_id)
+        accepted = {r["resume_id"] for r in fit.where("prediction = 1").collect()}
+        assert accepted == {r["resume_id"] for r in matched.collect() if m.name in r["categories"]}
+    assert rows(fit) == rows(role_fit_stream(spark, sf001, manifest=manifest, role_id=m.role_id))
 
 
 def test_hold_out_errors_do_not_exceed_the_majority_rule(spark, sf001):

@@ -59,20 +59,11 @@ def test_hit_lists_agree_with_bits(spark):
         assert r["hits"] == [w for w in model.keywords if w and w in (toks or [])]
 
 
-def test_joined_matcher_equals_compiled_matcher(spark):
-    from termfit.operators.score import match_bank_joined
-
-    models = MODELS + [RoleModel(4, "delta", 3, None, ("zz",), tuple([-5.0] + [0.0] * 19), 0.5)]
-    ordered = sorted(models, key=lambda m: (m.list_order is None, m.list_order or 0, m.role_id))
-    df = spark.createDataFrame(ROWS + [(6, ["zz", "a"])], "resume_id long, tokens array<string>")
-    kw = spark.createDataFrame(
-        [(m.role_id, i, w, m.weights[i]) for m in models for i, w in enumerate(m.keywords) if w],
-        "role_id int, slot int, keyword string, weight double",
-    )
-    meta = spark.createDataFrame(
-        [(m.role_id, m.name, m.list_order if m.list_order is not None else 1_000_000, m.intercept) for m in models],
-        "role_id int, role_name string, list_order int, intercept double",
-    )
-    joined = sorted((r["resume_id"], tuple(r["categories"])) for r in match_bank_joined(df, kw, meta).collect())
-    compiled = sorted((r["resume_id"], tuple(r["categories"])) for r in match_bank(df, ordered).collect())
-    assert joined == compiled
+def test_large_bank_matches_python(spark):
+    models = [
+        RoleModel(i, f"m{i}", i, None, ("a", f"k{i % 7}", "c"), (0.5, -0.1 * (i % 9), 0.3) + (0.0,) * 17, 0.2 - 0.001 * i)
+        for i in range(1001)
+    ]
+    df = spark.createDataFrame([*ROWS, (6, ["k3", "a", "c"])], "resume_id long, tokens array<string>")
+    for r, (_, tokens) in zip(match_bank(df, models).collect(), [*ROWS, (6, ["k3", "a", "c"])]):
+        assert r["categories"] == [m.name for m in models if margin(m, tokens)[0] > 0]
