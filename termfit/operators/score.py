@@ -112,14 +112,20 @@ def match_bank(df: DataFrame, models: list[RoleModel], tokens: str = "tokens", k
     a row matching none keeps an empty array.  Weights are added in slot order.
     """
 
-    def accepts(model: Column) -> Column:
-        weight_of = lambda word, weight: F.when(F.array_contains("_hits", word), weight).otherwise(0.0)
-        found = F.zip_with(model["keywords"], model["weights"], weight_of)
-        return F.aggregate(found, model["intercept"], lambda margin, weight: margin + weight) > 0
+    bank = _bank_column(models)
 
-    hits = df.select(*keep, keyword_hits(tokens, models).alias("_hits"))
-    accepted = F.filter(_bank_column(models), accepts)
-    return hits.select(*keep, F.transform(accepted, lambda m: m["name"]).alias("categories"))
+    def accepted(hits: Column) -> Column:
+        weight_of = lambda word, weight: F.when(F.array_contains(hits, word), weight).otherwise(0.0)
+
+        def accepts(model: Column) -> Column:
+            found = F.zip_with(model["keywords"], model["weights"], weight_of)
+            return F.aggregate(found, model["intercept"], lambda margin, weight: margin + weight) > 0
+
+        return F.transform(F.filter(bank, accepts), lambda m: m["name"])
+
+    # As the element of an array the hits are found once for a row, not once for a keyword.
+    names = F.get(F.transform(F.array(keyword_hits(tokens, models)), accepted), F.lit(0))
+    return df.select(*keep, names.alias("categories"))
 
 
 def keyword_hit_lists(df: DataFrame, models: list[RoleModel], tokens: str = "tokens", keep=("resume_id",)) -> DataFrame:
