@@ -1,10 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised (case, digits and punctuation do not count) and summed up by a 64-bit
-SimHash, of which similar lines share most bits. If two hashes differ in at most three bits
-and are cut into five blocks, at least two blocks are equal, so joining on every pair of
-blocks finds all such lines. Their edit similarity is then verified, and of each group of
-connected lines the first occurrence stays.
+Lines are normalised: case, digits and punctuation do not count. An edited word changes at
+most two pairs of neighbouring words. So if two lines are at most k edits apart, and each is
+looked up by the 2k + 1 of its word pairs that come first in an order common to all lines,
+they have one of these in common, and a join finds all such lines. Rare pairs come first,
+because few other lines have them. The edits are then counted, and of each group of connected
+lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from __future__ import annotations
 import hashlib
 import string
 from collections.abc import Iterator
-from itertools import combinations
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
@@ -26,21 +28,19 @@ from termfit.llm.components import components
 
 #: Lines under this many words say too little to be called copies.
 MIN_WORDS = 4
-DIFFERENT_BITS = 3
-#: First bit and width of each block of a SimHash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Share of a line's words that may differ.
 EDITS = 0.1
 
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _PUNCTUATION = string.punctuation.encode()
-_LOWEST_BITS = np.uint64(0x0101010101010101)
 #: Which bytes are white space, and a random number for every byte.
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _NUMBERS = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
 _BASE = 0xD1342543DE82EF95
 #: Words that are hashed at once.
 _AT_ONCE = 100_000
+#: Bits of a word's hash by which its frequency is kept, and the share of texts it is taken from.
+_FREQUENCY_BITS, _SAMPLE = 16, 0.05
 
 
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,26 +67,64 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(feeds, starts), np.searchsorted(feeds, offsets)
 
 
-def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A SimHash for each line of word hashes, given where the lines start.
+def word_levels(texts: DataFrame) -> np.ndarray:
+    """How frequent words are, from 0 to 127, by the highest bits of their hashes.
 
-    Every two neighbouring words vote on each bit. Single words would make all prose of one
-    language alike, because a few frequent ones have most of the votes.
+    A sample is enough: the levels decide how fast similar lines are found, not which.
     """
-    pairs = words * np.uint64(0x9E3779B97F4A7C15)
-    pairs[:-1] += words[1:]
-    pairs[np.append(starts[1:], len(words)) - 1] = 0  # no pair runs into the next line
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _FREQUENCY_BITS, np.int64)
+        for part in slices(batches, 50):
+            words = hashed_words(part.column(0).to_pylist())[0]
+            counts += np.bincount((words >> np.uint64(64 - _FREQUENCY_BITS)).astype(np.int64), minlength=len(counts))
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["word", "n"])
+
+    made = texts.select("text").sample(_SAMPLE, 7).mapInArrow(run, "word long, n long")
+    table = made.groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    levels = np.zeros(1 << _FREQUENCY_BITS, np.uint64)
+    levels[table["word"].to_numpy(dtype=int)] = np.minimum(4 * np.log2(1 + table["n"].to_numpy(dtype=float)), 127)
+    return levels
+
+
+def rare_pairs(words: np.ndarray, starts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word pairs by which each line is looked up, and how many each line has.
+
+    A line of n words is similar to none of more than n / (1 - ``EDITS``), which limits the
+    edits. If that leaves none, the line has no pairs.
+    """
+    sizes = np.diff(np.append(starts, len(words)))
+    most = (sizes * EDITS / (1 - EDITS) + 1e-6).astype(np.int64)
+    line = np.repeat(np.arange(len(starts)), sizes)
+    inside = np.flatnonzero((line[:-1] == line[1:]) & (most[line[:-1]] > 0))
+    line, left, right = line[inside], words[inside], words[inside + 1]
+    pairs = left * np.uint64(0x9E3779B97F4A7C15) + right
     pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    # Eight bits are counted at once, one in each byte, over at most 255 words.
-    cuts = np.union1d(starts, np.arange(0, len(words), 255))
-    counts = np.stack([np.add.reduceat((pairs >> np.uint64(bit)) & _LOWEST_BITS, cuts) for bit in range(8)], axis=1)
-    ones = np.add.reduceat(counts.view(np.uint8), np.searchsorted(cuts, starts), axis=0, dtype=np.int32)
-    sizes = np.append(starts[1:], len(words)) - starts - 1
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).ravel()
+    level = levels[left >> np.uint64(64 - _FREQUENCY_BITS)] + levels[right >> np.uint64(64 - _FREQUENCY_BITS)]
+    pairs = (level << np.uint64(56)) | (pairs >> np.uint64(8))
+    order = np.argsort(pairs)
+    order = order[np.argsort(line[order], kind="stable")]
+    line, pairs = line[order], pairs[order]
+    new = np.append(True, (line[1:] != line[:-1]) | (pairs[1:] != pairs[:-1]))[: len(line)]
+    line, pairs = line[new], pairs[new]
+    counts = np.bincount(line, minlength=len(starts))
+    place = np.arange(len(line)) - (np.cumsum(counts) - counts)[line]
+    taken = place <= 2 * most[line]
+    return pairs[taken].view(np.int64), np.bincount(line[taken], minlength=len(starts))
+
+
+def parities(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each line, which of 64 kinds of words it has an odd number of.
+
+    An edit changes at most two of these bits, which rules out most unlike lines.
+    """
+    bits = np.uint64(1) << (words & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, starts).view(np.int64) if len(words) else np.empty(0, np.int64)
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, pos, line, simhash`` for every line of ``MIN_WORDS`` or more words."""
+def _lines(batches: Iterator[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
+    """``doc_id, pos, line, size, parity, pairs`` for every line of ``MIN_WORDS`` or more words."""
     for part in slices(batches, 50):
         words, line, first = hashed_words(part.column(1).to_pylist())
         number, starts, sizes = np.unique(line, return_index=True, return_counts=True)
@@ -94,22 +132,18 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.searchsorted(first, number[long], side="right") - 1
         raw = memoryview(words.tobytes())
         keys = [hashlib.md5(raw[8 * a : 8 * (a + n)], usedforsecurity=False).digest() for a, n in zip(starts[long], sizes[long])]
-        found = simhashes(words, starts)[long] if len(words) else np.empty(0, np.int64)
+        pairs, counts = rare_pairs(words, starts, levels.value)
+        pairs, offsets = pairs[np.repeat(long, counts)], np.append(0, np.cumsum(counts[long])).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [part.column(0).take(pa.array(owner)), pa.array((number[long] - first[owner]).astype(np.int32)), pa.array(keys, pa.binary()), pa.array(found)],
-            names=["doc_id", "pos", "line", "simhash"],
+            [
+                part.column(0).take(pa.array(owner)), pa.array((number[long] - first[owner]).astype(np.int32)),
+                pa.array(keys, pa.binary()), pa.array(sizes[long].astype(np.int32)), pa.array(parities(words, starts)[long]),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs)),
+            ],
+            names=["doc_id", "pos", "line", "size", "parity", "pairs"],
         )
 
 
-def _block_keys(simhash: Column) -> Column:
-    """One number for each pair of blocks: the pair's number above the blocks' bits."""
-    block = lambda b: F.shiftrightunsigned(simhash, b[0]).bitwiseAND(F.lit((1 << b[1]) - 1))
-    return F.array(*(
-        F.shiftleft(block(a), 13).bitwiseOR(block(b)).bitwiseOR(F.lit(n << 26))
-        for n, (a, b) in enumerate(combinations(BLOCKS, 2))
-    ))
-
-
 @F.pandas_udf(StringType())
 def word_letters(lines: pd.Series) -> pd.Series:
     """Each line with one letter for every word in normal form, a million to choose from.
@@ -136,8 +170,10 @@ def similar_lines(a: Column, b: Column) -> Column:
     return (F.abs(F.length(a) - F.length(b)) <= most) & distance.between(0, most)
 
 
-def _differ(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+def _may_be_similar() -> Column:
+    """False only for lines whose sizes or parities need more edits than similar lines have."""
+    most = F.floor(F.greatest("size", "size2") * EDITS)
+    return (F.abs(F.col("size") - F.col("size2")) <= most) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 2 * most)
 
 
 def _renamed(df: DataFrame) -> DataFrame:
@@ -146,31 +182,33 @@ def _renamed(df: DataFrame) -> DataFrame:
 
 
 def similar_groups(lines: DataFrame, folder: str) -> DataFrame:
-    """``id, component`` for ``lines`` (``id, simhash, t``, see :func:`word_letters`).
+    """``id, component`` for ``lines`` (``id, size, parity, pairs, t``, see :func:`word_letters`).
 
     Lines that are similar, directly or through others, share a component. Thousands of
-    variants of one line all meet in the same blocks. To find their component without
-    looking at every pair, each is first compared with two lines of every block. After
-    that only pairs of lines from different components can still change anything.
+    variants of one line all have the same word pairs. To find their component without
+    comparing all with all, each is first compared with two lines for every word pair. After
+    that only two lines from different components can still change anything.
     """
-    keyed = lines.select("id", F.explode(_block_keys(F.col("simhash"))).alias("block"))
+    keyed = lines.select("id", F.explode("pairs").alias("block"))
     hubs = keyed.groupBy("block").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     hubs = keyed.join(hubs, "block").select("id", F.explode(F.array("low", "high")).alias("id2")).where("id != id2")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.select(F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("id2")).distinct()
-        both = both.join(lines, "id").join(_renamed(lines), "id2").where(_differ("simhash", "simhash2") <= DIFFERENT_BITS)
+    texts = lines.drop("pairs")
+
+    def verified(found: DataFrame) -> DataFrame:
+        both = found.select(F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("id2")).distinct()
+        both = both.join(texts, "id").join(_renamed(texts), "id2").where(_may_be_similar())
         return both.where(similar_lines(F.col("t"), F.col("t2"))).select("id", "id2")
 
     first = components(verified(hubs).toDF("a", "b")).withColumnRenamed("node", "id")
-    first = lines.select("id", "simhash").join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = lines.drop("t").join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
     first = write_table(first, f"{folder}/first")
 
-    keyed = first.withColumn("block", F.explode(_block_keys(F.col("simhash"))))
+    keyed = first.select("id", "size", "parity", "component", F.explode("pairs").alias("block"))
     mixed = keyed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     keyed = write_table(keyed.join(mixed.select("block"), "block"), f"{folder}/mixed")
     apart = (F.col("block") == F.col("block2")) & (F.col("component") < F.col("component2"))
-    rest = verified(keyed.join(_renamed(keyed), apart & (_differ("simhash", "simhash2") <= DIFFERENT_BITS)))
+    rest = verified(keyed.join(_renamed(keyed), apart & _may_be_similar()))
     names = first.select("id", "component")
     rest = rest.join(names, "id").join(_renamed(names), "id2").select(F.col("component").alias("a"), F.col("component2").alias("b"))
     merged = components(rest).select(F.col("node").alias("component"), F.col("component").alias("root"))
@@ -186,21 +224,26 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     folder = run_dir(docs.sparkSession, "lines")
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     kind = slim.schema["doc_id"].dataType.simpleString()
-    lines = write_table(slim.mapInArrow(_lines, f"doc_id {kind}, pos int, line binary, simhash long"), f"{folder}/lines")
+    levels = docs.sparkSession.sparkContext.broadcast(word_levels(slim))
+    made = slim.mapInArrow(
+        partial(_lines, levels=levels), f"doc_id {kind}, pos int, line binary, size int, parity long, pairs array<long>"
+    )
+    lines = write_table(made, f"{folder}/lines")
     place = F.struct("doc_id", "pos")
-    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("simhash").alias("simhash"))
+    same = [F.first(c).alias(c) for c in ("size", "parity", "pairs")]
+    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), *same)
     distinct = write_table(distinct.withColumn("id", F.monotonically_increasing_id()), f"{folder}/distinct")
 
     # Lines that some other line may be similar to.
-    keyed = distinct.select("id", "simhash", F.explode(_block_keys(F.col("simhash"))).alias("block"))
-    near = (F.col("block") == F.col("block2")) & (F.col("id") != F.col("id2")) & (_differ("simhash", "simhash2") <= DIFFERENT_BITS)
+    keyed = distinct.select("id", "size", "parity", F.explode("pairs").alias("block"))
+    near = (F.col("block") == F.col("block2")) & (F.col("id") != F.col("id2")) & _may_be_similar()
     asked = keyed.join(_renamed(keyed), near, "left_semi").select("id").distinct()
 
     # Their texts, from where they occur first.
-    wanted = asked.join(distinct, "id").select("id", "simhash", F.col("first.doc_id").alias("of"), F.col("first.pos").alias("at"))
+    wanted = asked.join(distinct, "id").select("id", "size", "parity", "pairs", F.col("first.doc_id").alias("of"), F.col("first.pos").alias("at"))
     texts = (
         slim.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")))
-        .select("id", "simhash", word_letters(F.get(F.split("text", "\n"), F.col("at"))).alias("t"))
+        .select("id", "size", "parity", "pairs", word_letters(F.get(F.split("text", "\n"), F.col("at"))).alias("t"))
         .dropDuplicates(["id"])
     )
     groups = similar_groups(write_table(texts, f"{folder}/texts"), folder)
