@@ -28,10 +28,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A word that announces a credential, then a value of any characters.
+#: A word that announces a credential, then a value of any characters. The word may be part
+#: of a name like DB_PASSWORD or secret_key_base.
 CONTEXT = re.compile(
-    r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?"""
-    r"""(?:\x20*(?:=>|:=|[:=])\x20*|\x20+is\x20+)(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"',;]+))"""
+    r"""(?ai)(?<![a-z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private|secret)[_-]?key|credentials?)"""
+    r"""(?:(?:[_-][a-z0-9]{1,30}){0,5}["']?\x20*(?:=>|:=|[:=])\x20*|["']?\x20+is\x20+)(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"',;]+))"""
 )
 
 ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890")
