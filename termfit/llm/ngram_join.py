@@ -134,6 +134,21 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table([pa.array(keys, pa.binary()), pa.array(roots, pa.binary()), pa.array(links, pa.int64())], names=["key", "root", "links"])
 
 
+def in_block_pairs(members: DataFrame, rows: int) -> DataFrame:
+    """``members`` once for each pair of blocks (``low, high``) that its ``block`` is in.
+
+    ``rows`` is how many that makes. Pairs with the same ``pack`` are compared in one go:
+    many of small clusters, but few of a large one, whose members are in many pairs.
+    """
+    pack = F.pmod(F.xxhash64("component", "low", "high"), F.lit(max(1, rows // BLOCK)))
+    return (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .withColumn("pack", pack)
+    )
+
+
 def similar_documents(
     docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -179,21 +194,17 @@ def similar_documents(
         docs.select(F.col(doc_id).alias("doc_id"), key.alias("key"), F.col(text).alias("text"))
         .join(wanted.hint("merge"), (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
         .dropDuplicates(["key"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "key", "component", "block", "copies", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-            word_hashes(F.col("text")).alias("words"),
-        )
     )
-    # Small clusters are compared many at a time.
-    packs = max(1, members.count() // BLOCK)
-    pack = F.pmod(F.xxhash64("component", "low", "high"), F.lit(packs))
+    rows = members.agg(F.sum("blocks")).first()[0] or 0
+    found = in_block_pairs(found, rows).select(
+        "key", "component", "block", "copies", "low", "high", "pack", word_hashes(F.col("text")).alias("words")
+    )
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, similarity)
 
     compared = write_table(
-        found.groupBy(pack.alias("pack")).applyInArrow(compare, "key binary, root binary, links long"),
+        found.groupBy("pack").applyInArrow(compare, "key binary, root binary, links long"),
         f"{folder}/compared",
     )
 
