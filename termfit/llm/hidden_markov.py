@@ -30,8 +30,8 @@ COMMON_WORDS, OWN_CLASS = 200_000, 10_000
 ENDINGS = 1024
 #: Every text ends with this token; no word contains a space.
 END = b" "
-#: Training passes over one in ``WARM_SHARE`` texts, then over all.
-WARM_PASSES, WARM_SHARE, FULL_PASSES = 10, 16, 2
+#: Training passes, each over all training texts.
+PASSES = 12
 SEGMENT = 128
 
 
@@ -242,12 +242,9 @@ class HiddenMarkov:
 
 
 def train(encoded: DataFrame, lexicon: Lexicon) -> HiddenMarkov:
-    """Baum-Welch on the encoded training texts: warm-up passes, then passes over all."""
+    """Baum-Welch on all encoded training texts."""
     hmm = HiddenMarkov.start(OWN_CLASS + ENDINGS)
-    warm = encoded.where(F.pmod(F.xxhash64("row"), F.lit(WARM_SHARE)) == 0)
-    for _ in range(WARM_PASSES):
-        hmm = hmm.improved(warm)
-    for _ in range(FULL_PASSES):
+    for _ in range(PASSES):
         hmm = hmm.improved(encoded)
     return hmm
 
