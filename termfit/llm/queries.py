@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from termfit.layout import read_table
 from termfit.llm import (
     hidden_markov,
+    lexical_search,
     line_dedup,
     ngram_join,
     pieces,
     quality_rules,
     secret_scan,
+    sharding,
     source_mixing,
     token_counts,
     toxicity,
     vector_search,
+    whitening,
 )
 
 
@@ -82,3 +85,28 @@ def cut_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that occur earlier in the corpus."""
     cut = line_dedup.without_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "text", F.col("edits.lines").alias("n_lines"), F.col("edits.removed").alias("n_removed"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def rank_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the wording of every benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies after writing the corpus into 16 shards of equal bytes."""
+    written = sharding.shard_documents(read_table(spark, data_dir, "documents"))
+    text = F.col("doc.text")
+    return written.select(
+        "doc.doc_id",
+        sharding.text_bytes(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("number").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
