@@ -64,6 +64,20 @@ def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(table, f"{run_dir(spark, 'postings')}/cleaned")
 
 
+def ingest_postings_csv(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The cleaned posting table from exported CSV files, in the form of :func:`ingest_postings`.
+
+    The files are the rows of ``postings_csv``, or those found at ``csv_path``.
+    """
+    if csv_path:
+        raw = src.read_postings_csv(spark, csv_path)
+    else:
+        raw = src.parse_csv(spread(read_table(spark, data_dir, "postings_csv")), "content", src.CSV_NAMES)
+    raw = raw.withColumn("posting_id", F.col("posting_id").cast("long"))
+    kept = {old: new for old, new in src.CSV_NAMES.items() if new}
+    return write_table(src.ingest(raw, names=kept, columns=src.CSV_NAMES), f"{run_dir(spark, 'postings')}/cleaned")
+
+
 def read_lexicon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segmentation lexicon as ``(word, freq)``, one row per word."""
     return read_lexicon(read_table(spark, data_dir, "lexicon_lines"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termfit.functions.text import clean_text
@@ -29,30 +31,54 @@ WORKING_NAMES = {
     "description": "text",
 }
 
+# Columns of exported CSV files, in order, with the working names of those that are kept.
+CSV_NAMES = {
+    "posting_id": "posting_id",
+    "岗位名": "label",
+    "经验与学历": "education",
+    "工作描述": "text",
+    "公司": None,
+    "城市": None,
+}
 
-def read_postings(spark: SparkSession, path: str) -> DataFrame:
-    """Raw postings stored as Parquet."""
-    return spark.read.parquet(path)
 
+def parse_csv(files: DataFrame, content: str, columns: Iterable[str]) -> DataFrame:
+    """The named ``columns`` of whole CSV files, one file in each row's ``content``.
 
-def read_postings_csv(
-    spark: SparkSession,
-    path: str,
-    multi_line: bool = True,
-    escape: str = '"',
-    sep: str = ",",
-) -> DataFrame:
-    """Raw postings from a CSV file with a header row; every column a string.
+    A file's first record names its columns. Commas separate fields and line feeds end records;
+    a field in double quotes may hold both, and a doubled quote stands for one. An empty field
+    is null, one written as ``""`` is an empty string. Fields that a record lacks are null,
+    and surplus ones are ignored. An empty line is no record.
 
-    ``multi_line`` and ``escape`` let a quoted field hold line breaks and
-    doubled quotes; without them such a field breaks into several rows.
+    Cut at its quotes, a file alternates between text outside and inside of them. Only outside
+    do commas and line feeds separate. They are marked there with codes that begin with a quote,
+    which no cut piece contains, so each file is read in one go whatever its texts hold.
     """
-    return spark.read.csv(
-        path, header=True, multiLine=multi_line, escape=escape, sep=sep, inferSchema=False
+    comma, feed, quote = '"c', '"f', '"q'
+    mark = lambda piece, i: F.when(
+        i % 2 == 0, F.replace(F.replace(piece, F.lit(","), F.lit(comma)), F.lit("\n"), F.lit(feed))
+    ).otherwise(piece)
+    marked = F.array_join(F.transform(F.split(content, '"'), mark), quote)
+
+    def value(field: Column) -> Column:
+        inner = F.regexp_replace(field, f"^{quote}|{quote}$", "")
+        return F.when(field != "", F.replace(inner, F.lit(quote + quote), F.lit('"')))
+
+    records = files.select(F.split(marked, feed).alias("_records")).select(
+        F.transform(F.split(F.get("_records", F.lit(0)), comma), value).alias("_header"),
+        F.explode(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))).alias("_record"),
     )
+    fields = records.where("_record != ''").select("_header", F.split("_record", comma).alias("_fields"))
+    place = lambda name: F.array_position("_header", name).cast("int") - 1
+    return fields.select(*[value(F.get("_fields", place(c))).alias(c) for c in columns])
 
 
-def drop_incomplete(raw: DataFrame, columns: tuple[str, ...] = POSTING_COLUMNS) -> DataFrame:
+def read_postings_csv(spark: SparkSession, path: str, columns: Iterable[str] = tuple(CSV_NAMES)) -> DataFrame:
+    """Raw postings from CSV files with a header, see :func:`parse_csv`; every column a string."""
+    return parse_csv(spark.read.text(path, wholetext=True), "value", columns)
+
+
+def drop_incomplete(raw: DataFrame, columns: Iterable[str] = POSTING_COLUMNS) -> DataFrame:
     """Drop every row with a null in any of ``columns``, used later or not.
 
     Empty and blank strings are values, not nulls; repeated rows stay.
@@ -87,14 +113,20 @@ def index_labels(df: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-def ingest(raw: DataFrame, drop_leading: int = 1) -> DataFrame:
+def ingest(
+    raw: DataFrame,
+    drop_leading: int = 1,
+    names: dict[str, str] = WORKING_NAMES,
+    columns: Iterable[str] = POSTING_COLUMNS,
+) -> DataFrame:
     """Cleaned postings: ``(posting_id, label, label_id, education, text)``.
 
     Rows with any null are dropped, titles become labels as given, the
     description loses its first ``drop_leading`` characters and every straight
-    quote, and labels are numbered by :func:`index_labels`.
+    quote, and labels are numbered by :func:`index_labels`. ``columns`` are those that must
+    have a value, and ``names`` gives the working names of those that are kept.
     """
-    rows = normalize_columns(drop_incomplete(raw))
+    rows = normalize_columns(drop_incomplete(raw, columns), names)
     ids = index_labels(rows).select("label", "label_id")
     return rows.join(ids, "label").select(
         "posting_id",
