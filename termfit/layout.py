@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+# Largest table, in rows, that a join sends whole to every task.
+MAX_BROADCAST_ROWS = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,6 +52,40 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever storage it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose writing has ended, by Spark's own mark for that."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(f.getPath().getParent()) for f in found or [])
+
+
+def broadcast_if_small(df: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``most`` rows, else as it is."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def number_rows(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
+    """Add the int column ``name``: each row's place in ``order``, from 0.
+
+    The rows are sorted into ranges, written to the shared folder, and numbered within each
+    range from where the one before it ends, so no task sees all of them.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = write_table(ranges, run_dir(df.sparkSession, "ranges"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranges.join(F.broadcast(starts), "_range")
+    return numbered.withColumn(name, (F.col("_start") + place - 1).cast("int")).drop("_range", "_start")
+
+
 def write_table(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 

@@ -174,7 +174,7 @@ class KeywordModel:
 
 
 def mine_keywords(
-    rows: DataFrame,
+    rows: DataFrame | None = None,
     label: str = "label",
     tokens: str = "tokens",
     vocab_size: int = VOCAB_SIZE,
@@ -182,7 +182,7 @@ def mine_keywords(
     k: int = TOP_K,
     counts: DataFrame | None = None,
 ) -> KeywordModel:
-    """Run the whole chain from tokenized rows to ranked keywords.
+    """Run the whole chain from tokenized rows, or from ``counts``, to ranked keywords.
 
     The class-term counts feed the vocabulary, ``m`` and the weights, so they
     are checkpointed once to the shared checkpoint folder (cutting the

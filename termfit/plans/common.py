@@ -9,7 +9,7 @@ from termfit.functions.segment import Lexicon
 from termfit.functions.text import clean_text, filter_tokens
 from termfit.layout import read_table, spread
 from termfit.sources.lexicon import read_lexicon
-from termfit.sources.postings import drop_incomplete, normalize_columns
+from termfit.sources.postings import WORKING_NAMES, drop_incomplete, normalize_columns
 
 # The single served role and the title its training targets.
 ROLE_ID = 101
@@ -26,24 +26,29 @@ def standard_tokens(lexicon: Lexicon, text: str | Column) -> Column:
     return filter_tokens(lexicon.segment(text))
 
 
-def cleaned_postings(spark: SparkSession, data_dir: str, drop_leading: int = 1) -> DataFrame:
+def cleaned_postings(spark: SparkSession, data_dir: str, drop_leading: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete postings with working names and cleaned text, without label ids.
 
-    ``(posting_id, label, education, text)``; the input is spread over the
-    cores before anything else so that tokenizing runs in parallel.
+    ``(posting_id, label, education, text)`` and the raw columns in ``keep``; the input is
+    spread over the cores before anything else so that tokenizing runs in parallel.
     """
     raw = spread(read_table(spark, data_dir, "postings"))
-    rows = normalize_columns(drop_incomplete(raw))
+    rows = normalize_columns(drop_incomplete(raw), WORKING_NAMES | {c: c for c in keep})
     return rows.withColumn("text", clean_text("text", drop_leading))
 
 
-def tokenized_postings(spark: SparkSession, data_dir: str, lexicon: Lexicon) -> DataFrame:
+def tokenized_postings(spark: SparkSession, data_dir: str, lexicon: Lexicon, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned postings with their standard ``tokens``."""
-    rows = cleaned_postings(spark, data_dir)
+    rows = cleaned_postings(spark, data_dir, keep=keep)
     return rows.withColumn("tokens", standard_tokens(lexicon, "text"))
 
 
+def resume_text_tokens(lexicon: Lexicon) -> Column:
+    """Standard tokens of a résumé's ``text``; null text counts as ''."""
+    return standard_tokens(lexicon, F.coalesce("text", F.lit("")))
+
+
 def resume_tokens(spark: SparkSession, data_dir: str, lexicon: Lexicon) -> DataFrame:
-    """Résumés with standard ``tokens`` of their text; null text counts as ''."""
+    """Résumés with the standard ``tokens`` of their text."""
     resumes = spread(read_table(spark, data_dir, "resumes"))
-    return resumes.withColumn("tokens", standard_tokens(lexicon, F.coalesce("text", F.lit(""))))
+    return resumes.withColumn("tokens", resume_text_tokens(lexicon))

@@ -190,27 +190,90 @@ def collect_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return kw.collect_keywords(title_keywords(spark, data_dir).ranked).select("label", "keywords")
 
 
-def build_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_title_keywords(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Mine and save every title's keyword profile: ``(label, keywords, scores)``.
 
-    The profile table is written under the shared folder with the tokenizer
-    settings next to it, and the written table is returned.
+    See :func:`save_title_keywords`; ``root`` is by default a fresh folder under the shared one.
     """
     lex = load_lexicon(spark, data_dir)
-    rows = tokenized_postings(spark, data_dir, lex)
-    mined = kw.mine_keywords(rows)
-    profiles = kw.collect_keywords(mined.ranked)
-    return save_profiles(profiles, run_dir(spark, "title-keywords"), lex.settings())
+    counts = kw.class_term_counts(tokenized_postings(spark, data_dir, lex))
+    return save_title_keywords(counts, root or run_dir(spark, "title-keywords"), lex.settings())
 
 
-def save_profiles(profiles: DataFrame, path: str, settings: dict, overwrite: bool = False) -> DataFrame:
-    """Write keyword profiles and the tokenizer settings they were mined with."""
-    spark = profiles.sparkSession
+def save_title_keywords(counts: DataFrame, root: str, settings: dict) -> DataFrame:
+    """Save term counts of titles, the keyword profiles they give, and the tokenizer ``settings``.
+
+    They go to ``counts``, ``profiles`` and ``tokenizer`` under ``root``. The profiles are
+    returned. From the counts, later postings can be added without reading earlier ones again.
+    """
+    spark = counts.sparkSession
     meta = dict(settings, drop_leading=1, vocab_size=kw.VOCAB_SIZE, min_df=kw.MIN_DF, k=kw.TOP_K)
-    spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "settings string").write.mode(
-        "overwrite" if overwrite else "errorifexists"
-    ).json(f"{path}/tokenizer")
-    return write_table(profiles, f"{path}/profiles", overwrite)
+    spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "settings string").write.json(f"{root}/tokenizer")
+    counts = write_table(counts, f"{root}/counts")
+    return write_table(kw.collect_keywords(kw.mine_keywords(counts=counts).ranked), f"{root}/profiles")
+
+
+def refresh_title_keywords(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2023-07-01 00:00:00 UTC",
+    saved: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Bring saved title keywords up to date with the postings crawled since ``cutoff``.
+
+    ``saved`` is the folder of an earlier run of this job or of :func:`build_title_keywords`
+    over all postings before the cutoff; without one these are counted first. Counts of the new
+    postings are added to the saved ones, and everything is saved anew under ``root``. Returns
+    ``(label, term, old_rank, new_rank)`` for each term of a title's old or new profile.
+    """
+    lex = load_lexicon(spark, data_dir)
+    rows = tokenized_postings(spark, data_dir, lex, keep=("crawled_at",))
+    is_new = F.col("crawled_at") >= F.lit(cutoff).cast("timestamp")
+    if saved is None:
+        saved = run_dir(spark, "title-keywords")
+        save_title_keywords(kw.class_term_counts(rows.where(~is_new)), saved, lex.settings())
+    root = root or run_dir(spark, "title-keywords")
+    counts = spark.read.parquet(f"{saved}/counts").unionByName(kw.class_term_counts(rows.where(is_new)))
+    save_title_keywords(counts.groupBy("label", "term").agg(F.sum("tf").alias("tf")), root, lex.settings())
+
+    def ranks(folder: str, name: str) -> DataFrame:
+        profiles = spark.read.parquet(f"{folder}/profiles")
+        places = profiles.select("label", F.posexplode("keywords").alias("place", "term"))
+        return places.select("label", "term", (F.col("place") + 1).alias(name))
+
+    return ranks(saved, "old_rank").join(ranks(root, "new_rank"), ["label", "term"], "full")
+
+
+def suggest_title_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for every title that the curated map lacks: ``(label, n, category, similarity)``.
+
+    The TF-IDF vector of a title's postings is compared with that of every category, and with
+    that of all titles that are mapped to none; the category is null where this one is nearest
+    or nothing is alike. Similarity is the cosine. Of categories equally near, to nine
+    decimals, the first by name is taken, and none only as the last.
+    """
+    rows = tokenized_postings(spark, data_dir, load_lexicon(spark, data_dir))
+    mapped = read_table(spark, data_dir, "title_categories").select(F.col("title").alias("label"), "category", F.lit(True).alias("mapped"))
+    rows = rows.join(mapped, "label", "left").withColumn("mapped", F.col("mapped").isNotNull())
+    # A class is named by whether it is a title, whether it is the one for none, and its name.
+    name = F.when(F.col("mapped"), F.col("category")).otherwise(F.col("label"))
+    group = F.struct((~F.col("mapped")).alias("title"), name.isNull().alias("none"), F.coalesce(name, F.lit("")).alias("name"))
+    counts = kw.class_term_counts(rows.withColumn("group", group), "group").checkpoint()
+    mined = kw.mine_keywords(counts=counts.where("not label.title"), vocab_size=400, min_df=1)
+    vectors = kw.tfidf_weights(counts, mined.idf, 400).where("score > 0").select("label", "term", "score").checkpoint()
+    lengths = vectors.groupBy("label").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
+    vectors = vectors.join(lengths, "label").select("label", "term", (F.col("score") / F.col("length")).alias("part"))
+
+    classes = vectors.where("not label.title").select(F.col("label").alias("class"), "term", F.col("part").alias("share"))
+    alike = vectors.where("label.title").join(classes, "term").groupBy("label", "class").agg(F.sum(F.col("part") * F.col("share")).alias("similarity"))
+    order = F.struct(-F.round("similarity", 9), "class")
+    nearest = alike.groupBy(F.col("label.name").alias("label")).agg(
+        F.min_by(F.when(~F.col("class.none"), F.col("class.name")), order).alias("category"),
+        F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"),
+    )
+    titles = rows.where("not mapped").groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    return titles.join(nearest, "label", "left").select("label", "n", "category", F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
 
 
 def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from termfit.layout import read_table, run_dir, write_table
+from termfit.functions.text import unit_hash
+from termfit.layout import exists, number_rows, read_table, run_dir, write_table
 from termfit.operators import features as feat
 from termfit.operators import keywords as kw
 from termfit.operators import train
@@ -29,14 +29,10 @@ from termfit.plans.common import TARGET_TITLE, cleaned_postings, load_lexicon, r
 from termfit.plans.postings import categorize
 from termfit.sources import models as store
 from termfit.sources.documents import tokenized
-from termfit.sources.roles import RoleModel
 
 # Rows a title needs, strictly more than, to get a classifier.
 MIN_SUPPORT = 100
 
-# Most target labels collected to the driver to schedule their fits.
-MAX_TARGETS = 100_000
-
 
 # --- shared inputs ----------------------------------------------------------------
 
@@ -58,18 +54,16 @@ def _profiles(rows: DataFrame, label: str = "label", vocab_size=kw.VOCAB_SIZE, m
     return kw.collect_keywords(mined.ranked, label).checkpoint()
 
 
-def _eligible(rows: DataFrame, profiles: DataFrame, min_support: int, label: str = "label") -> list[str]:
-    """Classes with a profile and strictly more than ``min_support`` rows."""
+def _eligible(rows: DataFrame, profiles: DataFrame, min_support: int, label: str = "label") -> DataFrame:
+    """``target``: the classes with a profile and strictly more than ``min_support`` rows."""
     attached = rows.select(label).join(profiles.select(label), label)
-    found = feat.eligible_classes(attached, min_support, label)
-    if found.count() > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} eligible targets")
-    return sorted(r[label] for r in found.select(label).collect())
+    return feat.eligible_classes(attached, min_support, label).select(F.col(label).alias("target")).checkpoint()
 
 
-def _keywords_of(profiles: DataFrame, targets: list[str], label: str = "label") -> dict[str, list[str]]:
-    wanted = profiles.where(F.col(label).isin(targets)).select(label, "keywords").collect()
-    return {r[label]: list(r["keywords"]) for r in wanted}
+def _keywords_of(profiles: DataFrame, target: str) -> list[str]:
+    """The keywords of one class, none if it has no profile."""
+    found = profiles.where(F.col("label") == target).select("keywords").first()
+    return list(found["keywords"]) if found else []
 
 
 # --- postings: features -----------------------------------------------------------
@@ -90,7 +84,7 @@ def keyword_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_keyword_presence(spark: SparkSession, data_dir: str, target: str = TARGET_TITLE) -> DataFrame:
     """Every posting's 20 presence bits against one target title's keywords."""
     rows = _tokenized_rows(spark, data_dir)
-    keywords = _keywords_of(_profiles(rows), [target]).get(target, [])
+    keywords = _keywords_of(_profiles(rows), target)
     return rows.select(
         "posting_id", "label", feat.presence("tokens", feat.literal_keywords(keywords)).alias("features")
     )
@@ -153,34 +147,24 @@ def build_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- fitting ---------------------------------------------------------------------------
 
 
-def _fit_all(
-    spark: SparkSession,
-    examples: DataFrame,
-    keywords: dict[str, list[str]],
-    name: str,
-) -> tuple[list[train.FittedModel], DataFrame, DataFrame]:
-    """Write examples partitioned by target, check them, fit every target.
-
-    Returns the fitted models, the written example table (with
-    ``target_id``) and the per-target hold-out report.
+def _fit_all(spark: SparkSession, examples: DataFrame, profiles: DataFrame, name: str, expected: list[str] | None = None) -> DataFrame:
+    """Fit a model for every target of ``examples``, which come with ``take`` (not expanded).
+
+    Returns ``(target, keywords)`` and the columns of ``train.FIT_SCHEMA``.  Targets of which
+    the training rows have a single flag value, or in ``expected`` but without any, are an error.
     """
-    targets = sorted(keywords)
-    if not targets:
-        empty = spark.createDataFrame(
-            [], "target_id int, n_train long, n_test long, errors long, test_pos long"
-        )
-        return [], examples.limit(0), empty
-    ids = spark.createDataFrame(list(enumerate(targets)), "target_id int, target string")
-    path = f"{run_dir(spark, name)}/examples"
-    examples.join(F.broadcast(ids), "target").hint("rebalance", "target_id").write.partitionBy(
-        "target_id"
-    ).parquet(path)
-    schema = StructType(examples.schema.fields + [StructField("target_id", IntegerType())])
-    table = spark.read.schema(schema).parquet(path)
-    train.check_two_classes(table.where(F.col("split") == "train"), key="target", expected=targets)
-    models = train.fit_targets(spark, path, [(i, t, keywords[t]) for i, t in enumerate(targets)])
-    report = train.holdout_report(table, train.coefficient_table(spark, models))
-    return models, table, report
+    folder = run_dir(spark, name)
+    patterns = write_table(train.count_patterns(examples, "split"), f"{folder}/patterns")
+    train.check_two_classes(patterns.where(F.col("split") == "train"), expected=expected)
+    models = write_table(train.fit_targets(patterns), f"{folder}/models")
+    return models.join(profiles.select(F.col("label").alias("target"), "keywords"), "target", "left")
+
+
+def _target_examples(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """The examples of one title, not expanded, and the profiles of all."""
+    rows = _tokenized_rows(spark, data_dir)
+    profiles = _profiles(rows)
+    return feat.one_vs_rest_examples(rows, profiles, [target], "posting_id", expand=False), profiles
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, target: str = TARGET_TITLE) -> DataFrame:
@@ -188,43 +172,69 @@ def fit_classifier(spark: SparkSession, data_dir: str, target: str = TARGET_TITL
 
     Slot -1 holds the intercept.
     """
-    rows = _tokenized_rows(spark, data_dir)
-    profiles = _profiles(rows)
-    keywords = _keywords_of(profiles, [target])
-    keywords.setdefault(target, [])
-    examples = feat.one_vs_rest_examples(rows, profiles, [target], "posting_id")
-    models, _, _ = _fit_all(spark, examples, keywords, "classifier")
-    out = spark.createDataFrame(train.weight_rows(models, feat.K), "target string, slot int, term string, weight double")
-    return out.select("slot", "term", "weight")
+    examples, profiles = _target_examples(spark, data_dir, target)
+    return store.slot_rows(_fit_all(spark, examples, profiles, "classifier", [target]))
+
+
+def tune_role_model(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = TARGET_TITLE,
+    regs: tuple[float, ...] = (0.01, 0.1, 0.3),
+    mixes: tuple[float, ...] = (0.0, 0.01, 0.5),
+    folds: int = 3,
+) -> DataFrame:
+    """The title's model under every penalty, by cross-validation on its training examples.
+
+    ``(reg, mix, log_loss, chosen)`` for each strength and L1 share of the penalty.  A posting's
+    fold comes from a hash of its id, so its copies are always held out together.
+    """
+    examples, _ = _target_examples(spark, data_dir, target)
+    fold = (unit_hash("fold", "posting_id") % folds).cast("int").alias("fold")
+    patterns = train.count_patterns(examples.where(F.col("split") == "train"), fold)
+    patterns = write_table(patterns, run_dir(spark, "tuning"))
+    train.check_two_classes(patterns, expected=[target])
+    return train.cross_validate(patterns, list(regs), list(mixes))
 
 
-def _fit_per_title(spark: SparkSession, data_dir: str):
+def _fit_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _tokenized_rows(spark, data_dir)
     profiles = _profiles(rows)
     targets = _eligible(rows, profiles, MIN_SUPPORT)
-    keywords = _keywords_of(profiles, targets)
-    examples = feat.one_vs_rest_examples(rows, profiles, targets, "posting_id")
-    return _fit_all(spark, examples, keywords, "per-class")
+    examples = feat.one_vs_rest_examples(rows, profiles, targets, "posting_id", expand=False)
+    return _fit_all(spark, examples, profiles, "per-class")
 
 
 def fit_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per eligible title: ``(target, slot, term, weight)``, slot -1 the intercept."""
-    models, _, _ = _fit_per_title(spark, data_dir)
-    return spark.createDataFrame(
-        train.weight_rows(models, feat.K), "target string, slot int, term string, weight double"
-    )
+    return store.slot_rows(_fit_per_title(spark, data_dir), "target")
 
 
 def objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training objective at every solver iteration of each title's model."""
-    models, _, _ = _fit_per_title(spark, data_dir)
-    rows = [(m.target, i, v) for m in models for i, v in enumerate(m.objective_history)]
-    return spark.createDataFrame(rows, "target string, iteration int, objective double")
+    return _fit_per_title(spark, data_dir).select("target", F.posexplode("objective").alias("iteration", "objective"))
 
 
-def _report(spark: SparkSession, models, report: DataFrame, key: str) -> DataFrame:
-    names = spark.createDataFrame([(m.target_id, m.target) for m in models], f"target_id int, {key} string")
-    return report.join(F.broadcast(names), "target_id")
+def train_titles(
+    rows: DataFrame, root: str, settings: dict, overwrite: bool = False, min_support: int = MIN_SUPPORT
+) -> DataFrame:
+    """Train and save one model for every title with enough of ``rows`` (``posting_id, label, tokens``).
+
+    Keywords are mined on training-split rows only, so test rows do not leak into the features.
+    Every model is saved with its keywords in slot order under its own folder of ``root``, listed
+    in the manifest ``root/manifest`` together with the tokenizer ``settings``.  Returns the
+    fitted models, see :func:`_fit_all`.
+    """
+    spark = rows.sparkSession
+    if not overwrite and exists(spark, f"{root}/models"):
+        raise FileExistsError(f"{root} already holds models")
+    profiles = _profiles(rows.where(split_of("posting_id") == "train"))
+    targets = _eligible(rows, profiles, min_support)
+    examples = feat.one_vs_rest_examples(rows, profiles, targets, "posting_id", expand=False)
+    models = number_rows(_fit_all(spark, examples, profiles, "role-classifiers"), "role_id", [F.col("target")])
+    table = models.select("role_id", F.col("target").alias("name"), F.col("role_id").alias("list_order"), "keywords", "weights", "intercept")
+    store.save_model_table(table, root, dict(settings, drop_leading=1, k=feat.K), overwrite)
+    return models
 
 
 def train_role_classifiers(
@@ -232,40 +242,15 @@ def train_role_classifiers(
 ) -> DataFrame:
     """From raw postings to one saved model per eligible title, with hold-out errors.
 
-    Keywords are mined on training-split rows only, so test rows do not
-    leak into the features.  Every model is saved with its keywords in slot
-    order under its own folder of ``model_root`` (a fresh folder under the
-    shared folder by default), listed in a manifest; an existing model folder
-    is refused unless ``overwrite`` is set.
+    See :func:`train_titles`; models go to ``model_root``, a fresh folder under the shared
+    folder by default, and an existing model folder is refused unless ``overwrite`` is set.
     ``(label, n_train, n_test, errors, accuracy)``.
     """
     lex = load_lexicon(spark, data_dir)
     rows = tokenized_postings(spark, data_dir, lex).select("posting_id", "label", "tokens").checkpoint()
-    profiles = _profiles(rows.where(split_of("posting_id") == "train"))
-    counts = feat.eligible_classes(rows, MIN_SUPPORT).join(profiles.select("label"), "label")
-    targets = sorted(r["label"] for r in counts.select("label").collect())
-    keywords = _keywords_of(profiles, targets)
-    examples = feat.one_vs_rest_examples(rows, profiles, targets, "posting_id")
-    models, _, report = _fit_all(spark, examples, keywords, "role-classifiers")
-    root = model_root or run_dir(spark, "role-models")
-    store.save_models(
-        spark,
-        [
-            RoleModel(m.target_id, m.target, m.target_id, None, tuple(m.keywords), tuple(m.weights), m.intercept)
-            for m in models
-        ],
-        root,
-        dict(lex.settings(), drop_leading=1, k=feat.K),
-        overwrite,
-    )
-    out = _report(spark, models, report, "label")
-    return out.select(
-        "label",
-        "n_train",
-        "n_test",
-        "errors",
-        (F.lit(1.0) - F.try_divide(F.col("errors"), F.col("n_test"))).alias("accuracy"),
-    )
+    models = train_titles(rows, model_root or run_dir(spark, "role-models"), lex.settings(), overwrite)
+    accuracy = F.lit(1.0) - F.try_divide(F.col("errors"), F.col("n_test"))
+    return models.select(F.col("target").alias("label"), "n_train", "n_test", "errors", accuracy.alias("accuracy"))
 
 
 # --- corpus ------------------------------------------------------------------------------
@@ -281,10 +266,9 @@ def fit_lang_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.select("doc_id", "label", "tokens").checkpoint()
     profiles = _profiles(docs, vocab_size=400, min_df=1, k=20)
     targets = _eligible(docs, profiles, 10)
-    keywords = _keywords_of(profiles, targets)
-    examples = feat.one_vs_rest_examples(docs, profiles, targets, "doc_id")
-    models, _, report = _fit_all(spark, examples, keywords, "lang-classifiers")
-    return _report(spark, models, report, "lang").select("lang", "n_train", "n_test", "errors")
+    examples = feat.one_vs_rest_examples(docs, profiles, targets, "doc_id", expand=False)
+    models = _fit_all(spark, examples, profiles, "lang-classifiers")
+    return models.select(F.col("target").alias("lang"), "n_train", "n_test", "errors")
 
 
 def fit_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,11 +281,9 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
     docs = tokenized(docs).select("doc_id", "label", "tokens").checkpoint()
     profiles = _profiles(docs, vocab_size=400, min_df=1, k=20)
-    keywords = _keywords_of(profiles, ["1"])
-    keywords.setdefault("1", [])
-    examples = feat.one_vs_rest_examples(docs, profiles, ["1"], "doc_id")
-    _, _, report = _fit_all(spark, examples, keywords, "quality-classifier")
-    return report.select("n_train", "n_test", "errors")
+    examples = feat.one_vs_rest_examples(docs, profiles, ["1"], "doc_id", expand=False)
+    models = _fit_all(spark, examples, profiles, "quality-classifier", ["1"])
+    return models.select("n_train", "n_test", "errors")
 
 
 # --- categories ------------------------------------------------------------------------
@@ -318,8 +300,8 @@ CATEGORY_ITER = 100
 def train_category_pipelines(spark: SparkSession, data_dir: str, root: str, overwrite: bool = False) -> tuple[str, DataFrame]:
     """Train, save and test nine token-to-prediction category pipelines under ``root``.
 
-    Postings get their category from the curated title map (exact title);
-    each category's model is a count-vectorizer, IDF and logistic-regression
+    The categories and their order are those that ``roles`` lists. Postings get theirs from
+    the curated title map (exact title); each category's model is a count-vectorizer, IDF and logistic-regression
     pipeline fitted on training rows only.  The count and IDF stages are
     fitted once and shared; each pipeline is saved with its tokenizer
     settings under a folder named by list position, and a manifest maps
@@ -330,10 +312,8 @@ def train_category_pipelines(spark: SparkSession, data_dir: str, root: str, over
     rows = tokenized_postings(spark, data_dir, lex).select("posting_id", "label", "tokens")
     rows = categorize(rows, read_table(spark, data_dir, "title_categories"))
     rows = rows.withColumn("split", split_of("posting_id")).checkpoint()
-    categories = sorted(
-        r["category"] for r in read_table(spark, data_dir, "title_categories")
-        .where(F.col("category").isNotNull()).select("category").distinct().collect()
-    )
+    listed = read_table(spark, data_dir, "roles").where(F.col("list_order").isNotNull())
+    categories, places = zip(*listed.select("role_name", "list_order").orderBy("list_order", "role_name").collect())
     flags = [F.coalesce(F.col("category") == F.lit(c), F.lit(False)).cast("double").alias(f"flag_{i}") for i, c in enumerate(categories)]
     labelled = rows.select("posting_id", "tokens", "split", *flags)
     training = labelled.where(F.col("split") == "train")
@@ -362,7 +342,7 @@ def train_category_pipelines(spark: SparkSession, data_dir: str, root: str, over
         spark.createDataFrame([(categories[i], settings)], "category string, settings string").coalesce(1).write.mode(
             "overwrite" if overwrite else "errorifexists"
         ).json(f"{path}/tokenizer")
-        return lr_model, (categories[i], i, path)
+        return lr_model, (categories[i], places[i], path)
 
     with ThreadPoolExecutor(max_workers=min(8, max(1, len(categories)))) as pool:
         done = list(pool.map(fit_and_save, range(len(categories))))
@@ -415,6 +395,22 @@ def load_category_pipelines(spark: SparkSession, manifest_path: str) -> list[tup
     return out
 
 
+def score_pipelines(rows: DataFrame, pipelines: list[tuple[str, PipelineModel]]) -> DataFrame:
+    """``rows`` with the columns that every pipeline's classifier adds.
+
+    The count and IDF stages run again only for a pipeline that does not share them with the
+    one before it.
+    """
+    last = None
+    for _, pipeline in pipelines:
+        cv, idf, classifier = pipeline.stages
+        shared = (cv.vocabulary, idf.idf.toArray().tolist())
+        if shared != last:
+            rows, last = idf.transform(cv.transform(rows.drop("tf", "tfidf"))), shared
+        rows = classifier.transform(rows)
+    return rows
+
+
 def match_categories_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every résumé's categories under the trained pipelines, in list order.
 
@@ -429,12 +425,9 @@ def match_categories_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = resume_tokens(spark, data_dir, load_lexicon(spark, data_dir)).select("resume_id", "tokens")
     if not pipelines:
         return rows.select("resume_id", F.array().cast("array<string>").alias("categories"))
-    shared = pipelines[0][1].stages
-    scored = shared[1].transform(shared[0].transform(rows))
-    names = []
+    scored, names = score_pipelines(rows, pipelines), []
     for name, pipeline in pipelines:
         clf = pipeline.stages[-1]
-        scored = clf.transform(scored)
         names.append(F.when(F.col(clf.getPredictionCol()) == 1.0, F.lit(name)))
     return scored.select("resume_id", F.filter(F.array(*names), lambda x: x.isNotNull()).alias("categories"))
 
@@ -468,12 +461,9 @@ def category_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None).cast("double").alias("probability"),
             F.lit(None).cast("int").alias("prediction"),
         )
-    shared = pipelines[0][1].stages
-    scored = shared[1].transform(shared[0].transform(rows))
-    entries = []
+    scored, entries = score_pipelines(rows, pipelines), []
     for name, pipeline in pipelines:
         clf = pipeline.stages[-1]
-        scored = clf.transform(scored)
         entries.append(
             F.struct(
                 F.lit(name).alias("category"),

@@ -11,11 +11,12 @@ paths never have to be derived from names (which may hold quotes).
 from __future__ import annotations
 
 import json
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termfit.layout import write_table
+from termfit.layout import broadcast_if_small, write_table
 from termfit.sources.roles import RoleModel
 
 MODEL_SCHEMA = (
@@ -23,14 +24,29 @@ MODEL_SCHEMA = (
 )
 
 
-def model_rows(model: RoleModel, settings: dict) -> list[tuple]:
-    meta = json.dumps(settings, ensure_ascii=False, sort_keys=True)
-    head = (model.role_id, model.name, model.list_order)
-    rows = [head + (-1, None, float(model.intercept), meta)]
-    for slot, weight in enumerate(model.weights):
-        term = model.keywords[slot] if slot < len(model.keywords) else None
-        rows.append(head + (slot, term, float(weight), meta))
-    return rows
+TABLE_SCHEMA = (
+    "role_id int, name string, list_order int, keywords array<string>, weights array<double>, intercept double"
+)
+
+
+def slot_rows(models: DataFrame, *keep: str | Column) -> DataFrame:
+    """``keep`` and ``slot, term, weight``: a model's slots from 0, and its intercept at slot -1."""
+    intercept = F.struct(F.lit(-1).alias("slot"), F.lit(None).cast("string").alias("term"), F.col("intercept").alias("weight"))
+    slots = F.transform("weights", lambda w, i: F.struct(i.alias("slot"), F.get("keywords", i).alias("term"), w.alias("weight")))
+    return models.select(*keep, F.inline(F.concat(F.array(intercept), slots)))
+
+
+def save_model_table(models: DataFrame, root: str, settings: dict, overwrite: bool = False) -> DataFrame:
+    """Save a table of models (``TABLE_SCHEMA``), each in its own folder, and write a manifest.
+
+    The folders are ``root/models/role_id=<id>``; their names never come from model names.
+    Returns the manifest ``(role_id, name, list_order, path)``.
+    """
+    meta = F.lit(json.dumps(settings, ensure_ascii=False, sort_keys=True)).alias("settings")
+    rows = slot_rows(models, "role_id", "name", "list_order", meta)
+    rows.repartition("role_id").write.partitionBy("role_id").mode("overwrite" if overwrite else "errorifexists").parquet(f"{root}/models")
+    path = F.concat(F.lit(f"{root}/models/role_id="), F.col("role_id")).alias("path")
+    return write_table(models.select("role_id", "name", "list_order", path).coalesce(1), f"{root}/manifest", overwrite)
 
 
 def save_models(
@@ -40,20 +56,9 @@ def save_models(
     settings: dict,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Save every model in its own folder under ``root`` and write a manifest.
-
-    All models are written by one job, partitioned into one folder per model
-    id (``root/models/role_id=<id>``); folder names never come from model
-    names.  Returns the manifest ``(role_id, name, list_order, path)``.
-    """
-    rows = [r for m in models for r in model_rows(m, settings)]
-    table = spark.createDataFrame(rows, MODEL_SCHEMA)
-    table.repartition("role_id").write.partitionBy("role_id").mode(
-        "overwrite" if overwrite else "errorifexists"
-    ).parquet(f"{root}/models")
-    manifest = [(m.role_id, m.name, m.list_order, f"{root}/models/role_id={m.role_id}") for m in models]
-    table = spark.createDataFrame(manifest, "role_id int, name string, list_order int, path string")
-    return write_table(table.coalesce(1), f"{root}/manifest", overwrite)
+    """Save a few models, see :func:`save_model_table`."""
+    rows = [(m.role_id, m.name, m.list_order, list(m.keywords), list(map(float, m.weights)), float(m.intercept)) for m in models]
+    return save_model_table(spark.createDataFrame(rows, TABLE_SCHEMA), root, settings, overwrite)
 
 
 def _model_from_rows(rows, path: str) -> RoleModel:
@@ -77,6 +82,27 @@ def _model_from_rows(rows, path: str) -> RoleModel:
     )
 
 
+def read_model_table(spark: SparkSession, manifest_path: str) -> DataFrame:
+    """``role_id, name, slot, term, weight`` of every model that a manifest lists.
+
+    A listed model whose folder is missing is an error that names it.
+    """
+    entries = spark.read.parquet(manifest_path)
+    folders = [r[0] for r in entries.select(F.regexp_replace("path", "/[^/]*$", "")).distinct().collect()]
+    schema = f"{MODEL_SCHEMA.replace('role_id int, ', '')}, role_id int"
+    tables = [
+        spark.read.schema(schema).parquet(f).withColumn("path", F.concat(F.lit(f"{f}/role_id="), F.col("role_id")))
+        for f in folders
+    ]
+    if not tables:
+        return spark.createDataFrame([], MODEL_SCHEMA).select("role_id", "name", "slot", "term", "weight")
+    rows = reduce(DataFrame.unionByName, tables)
+    absent = entries.join(rows.where("slot = -1"), "path", "left_anti").first()
+    if absent:
+        raise FileNotFoundError(f"model {absent['name']!r} listed at {absent['path']} is missing")
+    return rows.join(broadcast_if_small(entries.select("path")), "path").select("role_id", "name", "slot", "term", "weight")
+
+
 def load_models(spark: SparkSession, manifest_path: str) -> list[RoleModel]:
     """Load every model named in a manifest, in list order, with one read.
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termfit.functions.text import clean_text
-from termfit.layout import run_dir, write_table
+from termfit.layout import number_rows
 
 # Columns of a raw posting, in order.
 POSTING_COLUMNS = (
@@ -94,23 +94,10 @@ def normalize_columns(df: DataFrame, mapping: dict[str, str] = WORKING_NAMES) ->
 def index_labels(df: DataFrame, label: str = "label") -> DataFrame:
     """Number labels from 0 by descending row count, ties in code-point order.
 
-    Returns ``(label, label_id, n)``.  The counted labels are sorted into
-    ranges, written to the shared folder, and numbered within each range from
-    where the one before it ends, so no task sees all labels.
+    Returns ``(label, label_id, n)``.
     """
-    order = [F.col("n").desc(), F.col(label)]
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    ranges = counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranges = write_table(ranges, run_dir(df.sparkSession, "labels"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.join(F.broadcast(starts), "_range").select(
-        F.col(label),
-        (F.col("_start") + place - 1).cast("int").alias("label_id"),
-        F.col("n"),
-    )
+    return number_rows(counts, "label_id", [F.col("n").desc(), F.col(label)]).select(label, "label_id", "n")
 
 
 def ingest(

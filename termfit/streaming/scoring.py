@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termfit.functions.segment import Lexicon
-from termfit.layout import run_dir
+from termfit.layout import exists, run_dir
 from termfit.operators import score
-from termfit.plans.common import ROLE_ID, load_lexicon, standard_tokens
+from termfit.operators.match import ModelIndex
+from termfit.plans.common import ROLE_ID, load_lexicon, resume_text_tokens
 from termfit.plans.scoring import category_models, single_role
+from termfit.plans.training import train_role_classifiers
+from termfit.sources.models import read_model_table
 from termfit.sources.roles import RoleModel
 
 
@@ -26,17 +29,12 @@ from termfit.sources.roles import RoleModel
 RESUME_SCHEMA = "resume_id bigint, text string"
 
 
-def resume_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_table_stream(spark: SparkSession, data_dir: str, schema: str = RESUME_SCHEMA) -> DataFrame:
     """The résumé table of ``data_dir`` as a stream, be it one file or a folder of parts.
 
     The path is written as a pattern because only those may name a single file.
     """
-    return spark.readStream.schema(RESUME_SCHEMA).parquet(f"{data_dir.rstrip('/')}/resume[s].parquet")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/resume[s].parquet")
 
 
 def read_resume_stream(
@@ -54,7 +52,7 @@ def read_resume_stream(
 
 
 def _tokens(df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return df.withColumn("tokens", standard_tokens(lexicon, F.coalesce("text", F.lit(""))))
+    return df.withColumn("tokens", resume_text_tokens(lexicon))
 
 
 def category_results(df: DataFrame, lexicon: Lexicon, bank: list[RoleModel]) -> DataFrame:
@@ -67,6 +65,12 @@ def role_results(df: DataFrame, lexicon: Lexicon, model: RoleModel) -> DataFrame
     return score.score_one(_tokens(df, lexicon), model)
 
 
+def title_results(df: DataFrame, lexicon: Lexicon, index: ModelIndex) -> DataFrame:
+    """``(resume_id, label, probability)``: one row for every title whose model accepts a résumé."""
+    found = _tokens(df, lexicon).select("resume_id", F.explode(index.matches("tokens")).alias("match"))
+    return found.select("resume_id", "match.label", score.probability_of(F.col("match.margin")).alias("probability"))
+
+
 def start(results: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream's results to ``output_dir``, tracking progress in ``checkpoint_dir``.
 
@@ -106,7 +110,7 @@ def _run(
     if not available_now:
         return query
     query.awaitTermination()
-    if not _exists(spark, out):  # nothing has arrived yet
+    if not exists(spark, out):  # nothing has arrived yet
         return spark.createDataFrame([], results.schema)
     return spark.read.schema(results.schema).parquet(out)
 
@@ -161,3 +165,31 @@ def role_fit_stream(
         lambda src, lex: role_results(src, lex, single_role(spark, data_dir, manifest, role_id)),
         source_dir, file_glob, output_dir, checkpoint_dir, available_now, max_files_per_trigger,
     )
+
+
+def recommend_titles(
+    spark: SparkSession,
+    data_dir: str,
+    source_dir: str | None = None,
+    file_glob: str = "*.parquet",
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    manifest: str | None = None,
+):
+    """Recommend job titles to arriving résumés, like :func:`score_stream`.
+
+    The models are those of ``manifest``; without one, a model is first trained and saved for
+    every title that has enough postings. Results are ``(resume_id, label, probability)``, any
+    number of rows for a résumé.
+    """
+    if manifest is None:
+        root = run_dir(spark, "role-models")
+        train_role_classifiers(spark, data_dir, root)
+        manifest = f"{root}/manifest"
+    index = ModelIndex(read_model_table(spark, manifest))
+    return _run(
+        spark, data_dir, "title-stream", lambda src, lex: title_results(src, lex, index),
+        source_dir, file_glob, output_dir, checkpoint_dir, available_now, max_files_per_trigger,
+    )

@@ -114,7 +114,7 @@ def test_evaluate_model_bank_laws(spark, sf0001):
 
 def test_trained_category_pipelines_score_every_resume(spark, sf001):
     got = training.match_categories_trained(spark, sf001)
-    names = sorted(r["category"] for r in spark.read.parquet(f"{sf001}/title_categories.parquet").where("category is not null").select("category").distinct().collect())
+    names = [r["role_name"] for r in spark.read.parquet(f"{sf001}/roles.parquet").where("list_order is not null").orderBy("list_order").collect()]
     rows = got.collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/resumes.parquet").count()
     for r in rows:
@@ -173,19 +173,17 @@ def test_hold_out_errors_do_not_exceed_the_majority_rule(spark, sf001):
     docs = tokenized(docs.select("doc_id", F.col("lang").alias("label"), "text")).select("doc_id", "label", "tokens")
     profiles = training._profiles(docs, vocab_size=400, min_df=1, k=20)
     targets = training._eligible(docs, profiles, 10)
-    examples = training.feat.one_vs_rest_examples(docs, profiles, targets, "doc_id")
-    _, _, report = training._fit_all(spark, examples, training._keywords_of(profiles, targets), "test-holdout")
-    rows = report.collect()
-    assert len(rows) == len(targets) == 4
+    examples = training.feat.one_vs_rest_examples(docs, profiles, targets, "doc_id", expand=False)
+    rows = training._fit_all(spark, examples, profiles, "test-holdout").collect()
+    assert len(rows) == targets.count() == 4
     for r in rows:
         assert r["errors"] <= min(r["test_pos"], r["n_test"] - r["test_pos"])
 
     postings_rows = training._tokenized_rows(spark, sf001)
     p_profiles = training._profiles(postings_rows)
     p_targets = training._eligible(postings_rows, p_profiles, training.MIN_SUPPORT)
-    p_examples = training.feat.one_vs_rest_examples(postings_rows, p_profiles, p_targets, "posting_id")
-    _, _, p_report = training._fit_all(spark, p_examples, training._keywords_of(p_profiles, p_targets), "test-holdout")
-    for r in p_report.collect():
+    p_examples = training.feat.one_vs_rest_examples(postings_rows, p_profiles, p_targets, "posting_id", expand=False)
+    for r in training._fit_all(spark, p_examples, p_profiles, "test-holdout").collect():
         assert r["errors"] <= min(r["test_pos"], r["n_test"] - r["test_pos"])
 
 
