@@ -5,11 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 #: Entries a lookup may hold before it starts afresh; about 100 MB of short strings.
 REMEMBERED = 500_000
 
 
+class Shared:
+    """A broadcast ``value`` whose class executors need not have installed.
+
+    A broadcast names the classes of what it holds, so the value is packed together with its
+    class first. Each task unpacks it once.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.packed, self.unpacked = spark.sparkContext.broadcast(cloudpickle.dumps(value)), None
+
+    @property
+    def value(self):
+        if self.unpacked is None:
+            self.unpacked = cloudpickle.loads(self.packed.value)
+        return self.unpacked
+
+
 class Remembered(dict):
     """Results of ``compute`` by argument, computed at the first lookup.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from termfit.layout import run_dir, write_table
-from termfit.llm.batches import REMEMBERED, Remembered, slices
+from termfit.llm.batches import REMEMBERED, Remembered, Shared, slices
 
 STATES = 8
 #: Words that are broadcast with their counts, and how many of them are their own class.
@@ -108,7 +108,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     (the part of it from words that are their own class), ``shared`` (log10 sizes of shared
     classes) and ``rare`` (the other words with how often each occurs).
     """
-    lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
+    lexicon = Shared(docs.sparkSession, lexicon)
     names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                 words = tokens(text)
                 at = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
                 common = at >= 0
-                classes = np.where(common, lex.classes[at] if len(lex.words) else 0, OWN_CLASS - 1 - at)
+                classes = np.where(common, lex.classes[np.maximum(at, 0)] if len(lex.words) else 0, OWN_CLASS - 1 - at)
                 logs = lex.log_counts[at[common]]
                 rare = Counter(words[i] for i in np.flatnonzero(~common))
                 wide = classes[classes >= OWN_CLASS] - OWN_CLASS
@@ -191,7 +191,7 @@ class HiddenMarkov:
 
         Every task sums its expected counts; one row for each class and state remains.
         """
-        shared = encoded.sparkSession.sparkContext.broadcast(self)
+        shared = Shared(encoded.sparkSession, self)
         columns = [f"s{k}" for k in range(STATES)]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +266,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     counts = write_table(count_words(rows.where(~F.col("held_out"))), f"{folder}/counts")
     lexicon = Lexicon.of(counts)
     encoded = write_table(encode(rows, lexicon), f"{folder}/encoded")
-    hmm = spark.sparkContext.broadcast(train(encoded.where(~F.col("held_out")), lexicon))
+    hmm = Shared(spark, train(encoded.where(~F.col("held_out")), lexicon))
 
     @F.pandas_udf("double")
     def sequence(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from termfit.llm.batches import Remembered, slices
+from termfit.llm.batches import Remembered, Shared, slices
 
 SPACE = "▁"  # stands for a space in pieces
 #: How much less an unknown character scores than the worst piece.
@@ -198,7 +198,7 @@ def encode_documents(
     ``restored`` tells whether decoding them gives the text back, which fails only for
     texts that contain the space marker itself.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model))
+    shared = Shared(docs.sparkSession, PieceModel.load(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.encoder()
@@ -225,7 +225,7 @@ def encode_documents(
 
 def decode_pieces(encoded: DataFrame, model: str, pieces: str = "pieces", text: str = "text") -> DataFrame:
     """``encoded`` with the column ``text`` decoded from the ids in ``pieces`` (null: null)."""
-    shared = encoded.sparkSession.sparkContext.broadcast(PieceModel.load(model))
+    shared = Shared(encoded.sparkSession, PieceModel.load(model))
 
     @F.udf("string", useArrow=True)
     def decode(ids):

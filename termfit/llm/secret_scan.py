@@ -8,6 +8,8 @@ way to split the value into such parts is found by dynamic programming.
 
 from __future__ import annotations
 
+from bisect import bisect
+from operator import itemgetter
 import json
 import math
 import re
@@ -17,7 +19,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from termfit.llm.batches import slices
+from termfit.llm.batches import Shared, slices
 
 #: Kinds whose spans depend on the pattern alone, in the order of equal starts.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -108,10 +110,12 @@ def scan(text: str, cost: GuessCost, threshold: float) -> list[tuple[int, int, i
             found.append((m.start(), 0, m.end(), cost(m[1])))
     found += [(m.start(), 1, m.end(), None) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [(m.start(), 2, m.end(), None) for m in HEX.finditer(text)]
-    known = [(s, e) for s, _, e, _ in found]
+    # Spans of one kind never overlap, so only the last to start before a value can hold it.
+    known = [[(s, e) for s, k, e, _ in found if k == kind] for kind in range(3)]
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if any(s <= start and end <= e for s, e in known):
+        before = (spans[i - 1] for spans in known if (i := bisect(spans, start, key=itemgetter(0))))
+        if any(end <= e for _, e in before):
             continue
         if (guesses := cost(m[m.lastindex])) >= threshold:
             found.append((start, 3, end, guesses))
@@ -132,7 +136,7 @@ def find_secrets(
     the fixed patterns count from ``threshold``. ``vocabulary`` is the path of a byte-level
     BPE file on the driver whose word list, of fixed size, is broadcast.
     """
-    cost = docs.sparkSession.sparkContext.broadcast(GuessCost.load(vocabulary))
+    cost = Shared(docs.sparkSession, GuessCost.load(vocabulary))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("guesses", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

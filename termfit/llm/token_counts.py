@@ -17,7 +17,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from termfit.llm.batches import Remembered
+from termfit.llm.batches import Remembered, Shared
 
 #: The split pattern of byte-level BPE; its white space is Unicode's, without the
 #: separators 1C to 1F.
@@ -155,7 +155,7 @@ def count_tokens(
     broadcast (a vocabulary has a fixed size). Special strings inside a text count as
     their one token, null counts as empty, and no begin or end tokens are added.
     """
-    rules = docs.sparkSession.sparkContext.broadcast(MergeRules.load(tokenizer))
+    rules = Shared(docs.sparkSession, MergeRules.load(tokenizer))
 
     @F.pandas_udf("long")
     def n_tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from termfit.llm.batches import Remembered, slices
+from termfit.llm.batches import Remembered, Shared, slices
 
 #: Labelled texts the model is fitted on at most, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
@@ -178,7 +178,7 @@ def train_toxicity(
 
 def toxicity_score(model: FactorizationMachine, text: Column, docs: DataFrame) -> Column:
     """The model's probability that ``text`` is toxic (null: as an empty text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
