@@ -19,9 +19,6 @@ from termfit.functions.text import parse_keyword_list
 # Keyword slots per model.
 SLOTS = 20
 
-# Largest model bank that is collected: about 1 KB a model goes to every task.
-MAX_BANK_MODELS = 20_000
-
 
 @dataclass(frozen=True)
 class RoleModel:
@@ -79,16 +76,13 @@ def load_bank(
     roles: DataFrame,
     weights: DataFrame,
     slots: int = SLOTS,
-    max_models: int = MAX_BANK_MODELS,
 ) -> list[RoleModel]:
-    """Collect the model bank once per run, checking its size first.
+    """The model bank, read once per run; a model takes about 1 KB.
 
     Models are returned in list order (models without one last, by id).  A
     model with no weights at all is an error.
     """
-    rows = model_table(roles, weights, slots).limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"the model bank exceeds the limit of {max_models} models")
+    rows = model_table(roles, weights, slots).collect()
     missing = [r["role_id"] for r in rows if r["weights"] is None]
     if missing:
         raise ValueError(f"no weights stored for models {sorted(missing)}")
