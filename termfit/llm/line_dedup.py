@@ -2,7 +2,7 @@
 
 Lines are normalised: case, digits and punctuation do not count. Each line is filed under a few
 of its runs of four words, those that come first in an order common to all lines. An edit
-changes at most four runs, so similar lines share one of those filed. Lines that share one and
+changes at most four runs, so similar lines nearly always share one of those filed. Lines that share one and
 hold nearly the same kinds of words make clusters. Within these the edits between lines are
 counted, and of each group of similar lines the first occurrence stays.
 """
@@ -78,9 +78,9 @@ def line_keys(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     """The word runs under which each line is filed, and how many each line has.
 
     A line of n words is similar to none of more than n / (1 - ``EDITS``), which limits the
-    edits. Without any the line is only looked up as a whole. One or two leave a run in common
-    for certain; with as many edits as a longer line may have, ``MOST_KEYS`` runs miss one pair
-    in 200, and fewer the less the lines differ.
+    edits. Without any the line is only looked up as a whole. One edit leaves a run in common for
+    certain. With as many as a longer line may have, ``MOST_KEYS`` runs miss about one pair in
+    200, and fewer the less the lines differ.
     """
     sizes = np.diff(np.append(starts, len(words)))
     most = (sizes * EDITS / (1 - EDITS) + 1e-6).astype(np.int64)
