@@ -78,7 +78,22 @@ class GuessCost:
             if best[start] + cost < best[end]:
                 best[end] = best[start] + cost
 
-        for i, c in enumerate(value):
+        # Where repeats and keyboard walks that reach the current character may begin.
+        repeats: list[int] = []
+        walks: list[int] = []
+        for i in range(n + 1):
+            for start in repeats + walks:
+                if i - start > 2:
+                    offer(start, i, math.log10(40 * (i - start)))
+            if i == n:
+                break
+            c = value[i]
+            for starts, goes_on in (repeats, low[i - 1] == low[i]), (walks, (low[i - 1], low[i]) in WALKS):
+                if not goes_on:
+                    starts.clear()
+                # A start that an earlier one reaches as cheaply gives no better split, so few remain.
+                if all(best[i] < best[start] + math.log10(40 * (i - start)) for start in starts):
+                    starts.append(i)
             offer(i, i + 1, math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33))
             for j in range(i + 3, min(n, i + self.longest) + 1):
                 for text, extra in ((low[i:j], 0.0), (plain[i:j], 1.0)):
@@ -87,18 +102,6 @@ class GuessCost:
                         offer(i, j, math.log10(rank + 1) + extra + 0.3 * changed)
             if m := DATE.match(value, i):
                 offer(i, m.end(), 2.0 if m.end() - i == 4 else 4.5)
-            if i and low[i - 1] == c.lower():
-                continue  # the run and the walk from its first character cover these
-            j = i + 1
-            while j < n and low[j] == low[i]:
-                j += 1
-            if j - i > 2:
-                offer(i, j, math.log10(40 * (j - i)))
-            j = i + 1
-            while j < n and (low[j - 1], low[j]) in WALKS:
-                j += 1
-                if j - i > 2:
-                    offer(i, j, math.log10(40 * (j - i)))
         return best[n]
 
 
