@@ -18,6 +18,8 @@ from termfit.llm.columns import let, words
 
 #: Rows on which costs and rejections are measured; they visit Spark's driver.
 SAMPLE_ROWS = 1000
+#: Longer texts are not measured.
+SAMPLE_BYTES = 20_000
 
 
 @dataclass(frozen=True)
@@ -109,10 +111,15 @@ def standard_rules(m: dict[str, Column]) -> list[Rule]:
     ]
 
 
-def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by falling rejections per second, measured on ``sample_rows`` rows."""
+def order_rules(docs: DataFrame, rules: list[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """The rules by falling rejections per second, measured on ``sample_rows`` rows.
+
+    Rows with a text over ``SAMPLE_BYTES`` are left out of the sample, which the driver
+    holds. The order changes the cost of the verdicts, never the verdicts.
+    """
+    short = F.coalesce(F.octet_length(text), F.lit(0)) <= SAMPLE_BYTES
     # take() reads only as many partitions as it needs.
-    rows = docs.take(sample_rows)
+    rows = docs.where(short).take(sample_rows)
     sample = docs.sparkSession.createDataFrame(rows, docs.schema)
 
     def timed(rejects: Column) -> tuple[float, int]:
@@ -144,7 +151,7 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null and empty texts are too short and go. Equal rows get equal decisions.
     """
-    rules = order_rules(docs.select(text), standard_rules(measures(F.col(text))))
+    rules = order_rules(docs.select(text), standard_rules(measures(F.col(text))), text)
     return docs.where(rejected_by(rules).isNull())
 
 
