@@ -28,8 +28,8 @@ WORDS, SIMILARITY = 5, 0.8
 #: Share of the pairs at exactly the threshold that banding must find, and the number of
 #: MinHash values it may use for that.
 RECALL, MOST_HASHES = 0.9999, 128
-#: Documents of a cluster that are compared at once.
-BLOCK = 1000
+#: Documents of a cluster that are compared at once, and their words if these are many.
+BLOCK, BLOCK_WORDS = 1000, 2_000_000
 #: N-grams in more documents than this are counted by matrix products.
 FREQUENT = 32
 
@@ -137,7 +137,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
 def in_block_pairs(members: DataFrame, rows: int) -> DataFrame:
     """``members`` once for each pair of blocks (``low, high``) that its ``block`` is in.
 
-    ``rows`` is how many that makes. Pairs with the same ``pack`` are compared in one go:
+    ``rows`` is how many that makes, counting texts of many words as several. Pairs with the same ``pack`` are compared in one go:
     many of small clusters, but few of a large one, whose members are in many pairs.
     """
     pack = F.pmod(F.xxhash64("component", "low", "high"), F.lit(max(1, rows // BLOCK)))
@@ -149,28 +149,26 @@ def in_block_pairs(members: DataFrame, rows: int) -> DataFrame:
     )
 
 
-def similar_documents(
-    docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """``doc_id, group_id, n_links`` for each row of ``docs``.
+def _grouped(docs: DataFrame, similarity: float, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, key, n_words`` of each row, and what is found for each different text.
 
-    ``n_links`` counts the other rows whose texts have five-word n-gram sets with Jaccard
-    similarity of ``similarity`` or more. Rows that are linked, directly or through others,
-    share a group, named by its smallest id. Words are compared as written. A text under
-    five words is one n-gram; texts without words, null included, are linked to nothing.
+    The latter has its ``key``, the smallest id ``first`` among its ``copies``, the
+    ``group_id`` and ``n_links`` of its rows, and whether it is ``kept`` for its group.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "ngrams")
     bands, rows = choose_bands(similarity)
     key = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
     slim = docs.select(F.col(doc_id).alias("doc_id"), key.alias("key"), word_hashes(F.col(text)).alias("words"))
+    slim = slim.select("doc_id", "key", F.size("words").alias("n_words"), "words")
     kind = slim.schema["doc_id"].dataType.simpleString()
     signed = write_table(
-        slim.mapInArrow(partial(_signatures, bands=bands, rows=rows), f"doc_id {kind}, key binary, bands array<long>"),
+        slim.mapInArrow(partial(_signatures, bands=bands, rows=rows), f"doc_id {kind}, key binary, n_words int, bands array<long>"),
         f"{folder}/signatures",
     )
-    signed, blank = signed.where(F.size("bands") > 0), signed.where(F.size("bands") == 0)
     texts = write_table(
-        signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
+        signed.where("n_words > 0").groupBy("key").agg(
+            F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("n_words").alias("n_words"), F.first("bands").alias("bands")
+        ),
         f"{folder}/texts",
     )
 
@@ -180,11 +178,12 @@ def similar_documents(
     clusters = components(met.join(shared, "band").select(F.col("key").alias("a"), F.col("least").alias("b")))
 
     # Blocks of each cluster, and for every member the pairs of blocks that it is in.
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    clusters = clusters.withColumnRenamed("node", "key").join(texts.select("key", "first", "copies", "n_words"), "key")
+    # How much of a block a text takes up.
+    load = F.greatest(F.lit(1 / BLOCK), F.col("n_words") / BLOCK_WORDS)
+    sizes = clusters.groupBy("component").agg(F.ceil(F.sum(load).cast("decimal(20,6)")).cast("int").alias("blocks"))
     members = (
-        clusters.withColumnRenamed("node", "key")
-        .join(sizes, "component")
-        .join(texts.select("key", "first", "copies"), "key")
+        clusters.join(sizes, "component")
         .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     )
     members = write_table(members, f"{folder}/members")
@@ -195,8 +194,8 @@ def similar_documents(
         .join(wanted.hint("merge"), (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
         .dropDuplicates(["key"])
     )
-    rows = members.agg(F.sum("blocks")).first()[0] or 0
-    found = in_block_pairs(found, rows).select(
+    rows = members.agg(F.sum(F.col("blocks") * load)).first()[0] or 0
+    found = in_block_pairs(found, int(rows * BLOCK)).select(
         "key", "component", "block", "copies", "low", "high", "pack", word_hashes(F.col("text")).alias("words")
     )
 
@@ -216,22 +215,50 @@ def similar_documents(
         .join(group.withColumnRenamed("node", "key"), "key", "left")
         .withColumn("component", F.coalesce("component", "key"))
     )
-    firsts = named.groupBy("component").agg(F.min("first").alias("group_id"))
-    named = named.join(firsts, "component").select(
-        "key", "group_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    best = F.min(F.struct(F.col("first").isNull(), "first", "key"))
+    firsts = named.groupBy("component").agg(best.alias("best"))
+    return signed.drop("bands"), named.join(firsts, "component").select(
+        "key",
+        "first",
+        F.col("best.first").alias("group_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.col("key") == F.col("best.key")).alias("kept"),
     )
+
+
+def similar_documents(
+    docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``doc_id, group_id, n_links`` for each row of ``docs``.
+
+    ``n_links`` counts the other rows whose texts have five-word n-gram sets with Jaccard
+    similarity of ``similarity`` or more. Rows that are linked, directly or through others,
+    share a group, named by its smallest id. Words are compared as written. A text under
+    five words is one n-gram; texts without words, null included, are linked to nothing.
+    """
+    rows, texts = _grouped(docs, similarity, doc_id, text)
+    blank = rows.where("n_words = 0")
     return (
-        signed.select("doc_id", "key").join(named, "key").select("doc_id", "group_id", "n_links")
+        rows.where("n_words > 0").join(texts, "key").select("doc_id", "group_id", "n_links")
         .unionByName(blank.select("doc_id", F.col("doc_id").alias("group_id"), F.lit(0).cast("long").alias("n_links")))
     )
 
 
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, columns unchanged, with one document left of each group.
+    """The rows of ``docs``, columns unchanged, with one row left of each group.
 
-    The document with the smallest id stays. Rows that share an id stay or go together.
+    The row with the smallest id stays, one without an id only if the whole group has none.
+    Of equal texts with equal ids one row stays. Texts without words all stay.
     """
-    groups = similar_documents(docs, doc_id=doc_id, text=text)
-    gone = groups.where(F.col("doc_id") != F.col("group_id")).select(F.col("doc_id").alias("gone")).distinct()
-    gone = write_table(gone, run_dir(docs.sparkSession, "similar"))
-    return docs.join(gone, docs[doc_id] == gone["gone"], "left_anti")
+    rows, texts = _grouped(docs, SIMILARITY, doc_id, text)
+    same = rows.where("n_words > 0").groupBy("key", F.col("doc_id").alias("id")).count()
+    stays = F.col("kept") & F.col("id").eqNullSafe(F.col("first"))
+    judged = same.join(texts, "key").select("key", "id", "count", stays.alias("stays"))
+    judged = write_table(judged.where(~F.col("stays") | (F.col("count") > 1)), run_dir(docs.sparkSession, "similar"))
+    this = (F.unhex(F.md5(F.coalesce(docs[text], F.lit("")))) == judged["key"]) & docs[doc_id].eqNullSafe(judged["id"])
+    left = docs.join(judged, this, "left_anti")
+    repeated = judged.where("stays")
+    if repeated.isEmpty():
+        return left
+    whole = docs.join(repeated, this, "left_semi").select(F.struct("*").alias("row"), F.md5(text).alias("key"))
+    return left.unionByName(whole.dropDuplicates(["key"]).select("row.*"))
