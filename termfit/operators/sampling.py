@@ -26,6 +26,9 @@ TRAIN_FRACTION = 0.7
 # Leading bits, after the first 1, that tell the buckets of a hash apart.
 STEP_BITS = 5
 
+# Trailing bits of a hash that are the same slice: 1/65536 of all rows are in each.
+SLICE_BITS = 16
+
 
 def split_of(id_col: str | Column, train_fraction: float = TRAIN_FRACTION, salt: str = SPLIT_SALT) -> Column:
     """'train' when the id's hash falls below ``train_fraction`` of 2**32, else 'test'."""
@@ -89,8 +92,8 @@ def take_in_hash_order(keys: DataFrame, targets: DataFrame, id_col: str, label:
     are never taken.
 
     Rows are counted by bucket of their hash (see :func:`hash_bucket`).  A
-    target takes whole buckets as long as they fit, and only the rows of the
-    one bucket that does not fit are ranked, about 1/32 of what it needs.
+    target takes whole buckets as long as they fit. The one that does not fit is
+    counted again by finer slices of the hash, and rows are ranked within a slice only.
     """
     h = unit_hash(salt, id_col)
     k = keys.where(F.col(label).isNotNull()).withColumn("_h", h).withColumn("_b", hash_bucket(F.col("_h")))
@@ -99,10 +102,15 @@ def take_in_hash_order(keys: DataFrame, targets: DataFrame, id_col: str, label:
     # Rows beyond the last bucket that any target needs are not even shuffled.
     met = k.where(F.col("_b") <= F.lit(last)).join(cells, "_b").where(F.col(label) != F.col("target"))
     taken_whole = met.where("_left is null").select("target", *keys.columns, F.col("copies").alias("take"))
-    ranked = Window.partitionBy("target").orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, -1)
+    edge = met.where("_left is not null").withColumn("_slice", F.call_function("shiftright", F.col("_h"), F.lit(SLICE_BITS)))
+    slices = edge.groupBy("target", "_slice").agg(F.sum("copies").alias("_size"))
+    earlier = Window.partitionBy("target").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = slices.select("target", "_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    ranked = Window.partitionBy("target", "_slice").orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, -1)
     taken_edge = (
-        met.where("_left is not null")
-        .withColumn("_prev", F.coalesce(F.sum("copies").over(ranked), F.lit(0)))
+        edge.join(starts, ["target", "_slice"])
+        .where("_start < _left")
+        .withColumn("_prev", F.col("_start") + F.coalesce(F.sum("copies").over(ranked), F.lit(0)))
         .withColumn("take", F.least(F.col("copies"), F.col("_left") - F.col("_prev")))
         .where(F.col("take") > 0)
         .select("target", *keys.columns, "take")

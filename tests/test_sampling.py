@@ -34,9 +34,10 @@ def _keys(seed=7, n=300):
     return [(rng.randrange(10**15, 10**16), rng.choice(labels), 1 + (rng.random() < 0.1) * rng.randrange(1, 4)) for _ in range(n)]
 
 
-@pytest.mark.parametrize("step_bits", [0, 2, 5])
-def test_take_in_hash_order_matches_brute_force(spark, monkeypatch, step_bits):
+@pytest.mark.parametrize("step_bits, slice_bits", [(0, 29), (2, 16), (5, 26)])
+def test_take_in_hash_order_matches_brute_force(spark, monkeypatch, step_bits, slice_bits):
     monkeypatch.setattr(sampling, "STEP_BITS", step_bits)
+    monkeypatch.setattr(sampling, "SLICE_BITS", slice_bits)
     keys = {k[0]: k for k in _keys()}.values()
     df = spark.createDataFrame(list(keys), "id long, label string, copies long")
     needs = {"hot": 120, "a": 7, "b": 0, "c": 10_000}
