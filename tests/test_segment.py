@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termfit.functions.segment import Lexicon, Segmenter
+from termfit.functions.segment import Lexicon, Segmenter, WordTable, _portions
 
 
 def test_prefers_the_more_probable_split():
@@ -88,3 +89,30 @@ def test_spark_udf_equals_python(spark):
     got = [r["t"] for r in df.select(lex.segment("text").alias("t")).collect()]
     seg = Segmenter(freqs)
     assert got == [None if t is None else seg.tokens(t) for t in texts]
+
+
+@settings(max_examples=100, deadline=None)
+@given(
+    st.dictionaries(st.text(alphabet="甲乙丙𠀀", min_size=1, max_size=4), st.integers(0, 9), max_size=25),
+    st.lists(st.none() | st.text(alphabet="甲乙丙𠀀a+#3é😀 ，\n", max_size=90), max_size=6),
+)
+def test_many_texts_at_once_split_as_one_by_one(freqs, texts):
+    seg, table = Segmenter(freqs), WordTable(freqs)
+    table.unpack()
+    got = table.tokens(pa.array(texts, pa.string()), seg.split_run)
+    assert got.to_pylist() == [None if t is None else seg.tokens(t) for t in texts]
+
+
+def test_long_stretches_of_overlapping_words():
+    freqs = {"甲乙": 3, "乙甲": 4, "甲": 9}
+    seg, table = Segmenter(freqs), WordTable(freqs)
+    table.unpack()
+    text = "甲乙" * 500 + "，" + "乙甲" * 20
+    assert table.tokens(pa.array([text]), seg.split_run).to_pylist() == [seg.tokens(text)]
+
+
+def test_long_texts_are_held_a_few_at_a_time():
+    texts = pa.array(["甲" * 20_000, None, "", "乙" * 200_000, "丙"] * 4)
+    parts = list(_portions(texts))
+    assert pa.concat_arrays(parts).equals(texts)
+    assert [len(p) for p in parts] == [3, 5, 5, 5, 2]
