@@ -77,3 +77,13 @@ def test_how_records_are_spread_over_files_does_not_matter(spark, scratch):
         found.append(sorted(map(tuple, ingest_postings_csv(spark, "", f"{scratch}/{size}-*.csv").collect())))
     assert found[0] == found[1] == found[2] and len(found[0]) == 30
     assert found[0][4] == (4, 't1, "x"', 1, "本科", "a\nb4]")
+
+
+def test_records_do_not_carry_their_whole_file(spark):
+    rows = parse_csv(spark.createDataFrame([("x,y\n1,2\n",)], "content string"), "content", ["x", "y"])
+    plan, held = rows._jdf.queryExecution().optimizedPlan(), []
+    while plan.children().size():
+        if plan.nodeName() == "Generate":
+            held.append(plan.output().mkString(" "))
+        plan = plan.children().head()
+    assert held and not any("_records" in names or "content" in names for names in held)
