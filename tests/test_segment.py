@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termfit.functions.segment import Lexicon, Segmenter, WordTable, _portions
+from termfit.functions.text import filter_tokens
+from termfit.plans.common import standard_tokens
 
 
 def test_prefers_the_more_probable_split():
@@ -103,6 +105,18 @@ def test_many_texts_at_once_split_as_one_by_one(freqs, texts):
     assert got.to_pylist() == [None if t is None else seg.tokens(t) for t in texts]
 
 
+def test_standard_tokens_are_filtered_while_the_text_is_split(spark):
+    lex = Lexicon(spark, {"数据": 50, "分析": 50})
+    texts = ["数据3年C++ a+ +b xa0，Java分析9", None, "", "#7 8", "数据"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    tokens = standard_tokens(lex, "text")
+    plan = df.select(tokens)._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan.upper()  # a test of every single token takes longer than splitting
+    rows = df.select(tokens.alias("fast"), filter_tokens(lex.segment("text")).alias("slow")).collect()
+    assert [r["fast"] for r in rows] == [["数据", "年", "b", "Java", "分析"], None, [], [], ["数据"]]
+    assert [r["fast"] for r in rows] == [r["slow"] for r in rows]
+
+
 def test_long_stretches_of_overlapping_words():
     freqs = {"甲乙": 3, "乙甲": 4, "甲": 9}
     seg, table = Segmenter(freqs), WordTable(freqs)
