@@ -13,14 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # Models in one block of the index: about 100 MB.
 BLOCK = 200_000
 
+# Matches that a task holds before it hands them on.
+AT_ONCE = 100_000
+
 MATCHES = "array<struct<label:string,margin:double>>"
 
 
@@ -55,15 +59,18 @@ class Block:
             used["weight"].to_numpy(dtype=float),
         )
 
-    def matches(self, tokens: set[str]) -> list[dict]:
-        """Every model whose margin for the text is above 0; weights are added in slot order."""
+    def matches(self, tokens: set[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Place and margin of every model whose margin for the text is above 0.
+
+        Weights are added in slot order.
+        """
         hits = [self.words[t] for t in tokens if t in self.words]
         entries = np.concatenate([np.empty(0, np.int64), *(np.arange(self.starts[h], self.starts[h + 1]) for h in hits)])
         entries = entries[np.argsort(self.slots[entries], kind="stable")]
         met, place = np.unique(np.append(self.models[entries], np.flatnonzero(self.intercepts > 0)), return_inverse=True)
         margins = self.intercepts[met]
         np.add.at(margins, place[: len(entries)], self.weights[entries])
-        return [{"label": self.names[met[i]], "margin": margins[i]} for i in np.flatnonzero(margins > 0)]
+        return met[margins > 0], margins[margins > 0]
 
 
 class ModelIndex:
@@ -87,13 +94,31 @@ class ModelIndex:
 
     @staticmethod
     def _block_matches(shared):
-        @pandas_udf(MATCHES)
-        def matches(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @arrow_udf(MATCHES)
+        def matches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             block = cloudpickle.loads(shared.value)
+            names = pa.array(block.names, pa.string())
             for part in parts:
-                yield part.map(lambda tokens: block.matches(set(() if tokens is None else tokens)))
-
-        return matches
+                found, size = [], 0
+                for tokens in part:
+                    found.append(block.matches(set(tokens.as_py() or ())))
+                    size += len(found[-1][0])
+                    if size >= AT_ONCE:
+                        yield _match_lists(names, found)
+                        found, size = [], 0
+                if found or not len(part):
+                    yield _match_lists(names, found)
+
+        return matches.asNondeterministic()  # else Spark also looks for matches to filter rows without any
+
+
+def _match_lists(names: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
+    """One row of ``MATCHES`` for each result of :meth:`Block.matches`."""
+    models = np.concatenate([np.empty(0, np.int64), *(m for m, _ in found)])
+    margins = np.concatenate([np.empty(0), *(m for _, m in found)])
+    edges = np.cumsum([0, *(len(m) for m, _ in found)]).astype(np.int32)
+    entries = pa.StructArray.from_arrays([names.take(pa.array(models)), pa.array(margins)], ["label", "margin"])
+    return pa.ListArray.from_arrays(pa.array(edges), entries)
 
 
 # Executors need not have this package installed: blocks travel with their class.

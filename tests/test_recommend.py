@@ -96,3 +96,19 @@ def test_a_batch_that_is_scored_again_is_skipped(spark, sf0001, scratch):
     for number in (0, 0, 1):
         score(batch, number)
     assert releases.read_scores(spark, f"{scratch}/out").count() == 2
+
+
+def test_matches_are_handed_on_in_parts(spark, monkeypatch):
+    import pandas as pd
+
+    from termfit.operators import match
+
+    monkeypatch.setattr(match, "AT_ONCE", 3)
+    models = pd.DataFrame(
+        [(i, f"m{i}", slot, term, w) for i in range(2) for slot, term, w in ((-1, None, -0.5), (0, "a", 1.0))],
+        columns=["role_id", "name", "slot", "term", "weight"],
+    )
+    index = ModelIndex(spark.createDataFrame(models, "role_id long, name string, slot int, term string, weight double"))
+    rows = spark.createDataFrame([(i, ["a"] if i % 3 else None) for i in range(20)], "id int, tokens array<string>").coalesce(1)
+    got = {r["id"]: [m["label"] for m in r["found"]] for r in rows.select("id", index.matches("tokens").alias("found")).collect()}
+    assert got == {i: ["m0", "m1"] if i % 3 else [] for i in range(20)}
