@@ -64,7 +64,10 @@ def score_one(df: DataFrame, model: RoleModel, tokens: str = "tokens", keep=("re
     hits = df.select(*keep, keyword_hits(tokens, [model]).alias("_hits"))
     bits = presence_bits("_hits", model.keywords)
     scored = hits.select(*keep, F.array(*bits).alias("features"))
-    margin = margin_of([F.col("features")[i] for i in range(SLOTS)], model)
+    # Named once, the features are not computed for every slot again where Spark filters by the margin.
+    weights = [*model.weights, *[0.0] * SLOTS][:SLOTS]
+    parts = F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda bit, weight: weight * bit)
+    margin = F.aggregate(parts, F.lit(float(model.intercept)), lambda total, part: total + part)
     return scored.select(
         *keep,
         "features",

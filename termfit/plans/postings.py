@@ -21,9 +21,9 @@ from termfit.operators.pooled import pooled_counts
 from termfit.plans.common import (
     TARGET_TITLE,
     cleaned_postings,
+    counted_postings,
     load_lexicon,
     standard_tokens,
-    tokenized_postings,
 )
 from termfit.sources import postings as src
 from termfit.sources.lexicon import read_lexicon
@@ -134,8 +134,8 @@ def title_keywords(
     k: int = kw.TOP_K,
 ) -> kw.KeywordModel:
     """Keyword mining with one class per job title."""
-    rows = tokenized_postings(spark, data_dir, load_lexicon(spark, data_dir))
-    return kw.mine_keywords(rows, vocab_size=vocab_size, min_df=min_df, k=k)
+    counts = kw.class_word_counts(counted_postings(spark, data_dir, load_lexicon(spark, data_dir)))
+    return kw.mine_keywords(counts=counts.checkpoint(), vocab_size=vocab_size, min_df=min_df, k=k)
 
 
 def drop_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def build_title_keywords(spark: SparkSession, data_dir: str, root: str | None =
     See :func:`save_title_keywords`; ``root`` is by default a fresh folder under the shared one.
     """
     lex = load_lexicon(spark, data_dir)
-    counts = kw.class_term_counts(tokenized_postings(spark, data_dir, lex))
+    counts = kw.class_word_counts(counted_postings(spark, data_dir, lex))
     return save_title_keywords(counts, root or run_dir(spark, "title-keywords"), lex.settings())
 
 
@@ -228,13 +228,13 @@ def refresh_title_keywords(
     ``(label, term, old_rank, new_rank)`` for each term of a title's old or new profile.
     """
     lex = load_lexicon(spark, data_dir)
-    rows = tokenized_postings(spark, data_dir, lex, keep=("crawled_at",))
+    rows = counted_postings(spark, data_dir, lex, keep=("crawled_at",))
     is_new = F.col("crawled_at") >= F.lit(cutoff).cast("timestamp")
     if saved is None:
         saved = run_dir(spark, "title-keywords")
-        save_title_keywords(kw.class_term_counts(rows.where(~is_new)), saved, lex.settings())
+        save_title_keywords(kw.class_word_counts(rows.where(~is_new)), saved, lex.settings())
     root = root or run_dir(spark, "title-keywords")
-    counts = spark.read.parquet(f"{saved}/counts").unionByName(kw.class_term_counts(rows.where(is_new)))
+    counts = spark.read.parquet(f"{saved}/counts").unionByName(kw.class_word_counts(rows.where(is_new)))
     save_title_keywords(counts.groupBy("label", "term").agg(F.sum("tf").alias("tf")), root, lex.settings())
 
     def ranks(folder: str, name: str) -> DataFrame:
@@ -253,13 +253,13 @@ def suggest_title_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     or nothing is alike. Similarity is the cosine. Of categories equally near, to nine
     decimals, the first by name is taken, and none only as the last.
     """
-    rows = tokenized_postings(spark, data_dir, load_lexicon(spark, data_dir))
+    rows = counted_postings(spark, data_dir, load_lexicon(spark, data_dir))
     mapped = read_table(spark, data_dir, "title_categories").select(F.col("title").alias("label"), "category", F.lit(True).alias("mapped"))
     rows = rows.join(mapped, "label", "left").withColumn("mapped", F.col("mapped").isNotNull())
     # A class is named by whether it is a title, whether it is the one for none, and its name.
     name = F.when(F.col("mapped"), F.col("category")).otherwise(F.col("label"))
     group = F.struct((~F.col("mapped")).alias("title"), name.isNull().alias("none"), F.coalesce(name, F.lit("")).alias("name"))
-    counts = kw.class_term_counts(rows.withColumn("group", group), "group").checkpoint()
+    counts = kw.class_word_counts(rows.withColumn("group", group), "group").checkpoint()
     mined = kw.mine_keywords(counts=counts.where("not label.title"), vocab_size=400, min_df=1)
     vectors = kw.tfidf_weights(counts, mined.idf, 400).where("score > 0").select("label", "term", "score").checkpoint()
     lengths = vectors.groupBy("label").agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
@@ -283,9 +283,10 @@ def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary and no minimum class frequency.
     """
     lex = load_lexicon(spark, data_dir)
-    rows = categorize(tokenized_postings(spark, data_dir, lex), read_table(spark, data_dir, "title_categories"))
+    rows = categorize(counted_postings(spark, data_dir, lex), read_table(spark, data_dir, "title_categories"))
     rows = rows.where(F.col("category").isNotNull())
-    mined = kw.mine_keywords(rows, label="category", vocab_size=400, min_df=1, k=20)
+    counts = kw.class_word_counts(rows, "category").checkpoint()
+    mined = kw.mine_keywords(counts=counts, vocab_size=400, min_df=1, k=20)
     return mined.ranked.withColumnRenamed("label", "category")
 
 

@@ -18,6 +18,9 @@ from termfit.operators.sampling import flag_target, split_of
 from termfit.plans.common import (
     ROLE_ID,
     TARGET_TITLE,
+    cleaned_postings,
+    counted_postings,
+    different_tokens,
     load_lexicon,
     resume_tokens,
     standard_tokens,
@@ -195,8 +198,9 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _test_postings_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     model = single_role(spark, data_dir)
-    rows = tokenized_postings(spark, data_dir, load_lexicon(spark, data_dir))
-    rows = rows.where(split_of("posting_id") == "test").withColumn("flag", flag_target("label", TARGET_TITLE))
+    rows = cleaned_postings(spark, data_dir).where(split_of("posting_id") == "test")
+    rows = rows.withColumn("tokens", different_tokens(load_lexicon(spark, data_dir), "text"))
+    rows = rows.withColumn("flag", flag_target("label", TARGET_TITLE))
     return score.score_one(rows, model, keep=("posting_id", "label", "flag"))
 
 
@@ -222,7 +226,7 @@ def evaluate_model_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregate counts them; the result has one row per category.
     """
     bank = category_models(spark, data_dir)
-    rows = tokenized_postings(spark, data_dir, load_lexicon(spark, data_dir))
+    rows = counted_postings(spark, data_dir, load_lexicon(spark, data_dir)).withColumn("tokens", F.col("words.term"))
     rows = categorize(rows, read_table(spark, data_dir, "title_categories"))
     rows = rows.where(split_of("posting_id") == "test")
     hits = rows.select("category", score.keyword_hits("tokens", bank).alias("_hits"))

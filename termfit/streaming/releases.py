@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from termfit.functions.segment import Lexicon
 from termfit.layout import complete_folders, exists, run_dir, write_table
 from termfit.operators.match import ModelIndex
-from termfit.plans.common import load_lexicon, resume_text_tokens, tokenized_postings
-from termfit.plans.training import train_titles
+from termfit.plans.common import counted_postings, load_lexicon, resume_text_tokens
+from termfit.plans.training import train_titles, write_words
 from termfit.sources.models import read_model_table
 from termfit.streaming.scoring import read_resume_stream, resume_table_stream
 
@@ -44,17 +44,17 @@ def batch_scorer(register: str, output_dir: str, lexicon: Lexicon) -> Callable[[
         if complete_folders(spark, f"{folder}/*"):
             return
         sets = spark.read.parquet(register).orderBy("released").collect() if exists(spark, register) else []
-        rows = batch.withColumn("tokens", resume_text_tokens(lexicon))
         starts = [F.lit(s["released"]) for s in sets]
         since = lambda i: F.col("received_at") >= starts[i] if i < len(sets) else F.lit(False)
         none = F.array().cast("array<string>")
-        parts = [rows.where(~since(0)).select("resume_id", F.lit(None).cast("timestamp").alias("released"), none.alias("titles"))]
+        parts = [batch.where(~since(0)).select("resume_id", F.lit(None).cast("timestamp").alias("released"), none.alias("titles"))]
         for i, entry in enumerate(sets):
             manifest = entry["manifest"]
             if manifest not in loaded:
                 loaded[manifest] = ModelIndex(read_model_table(spark, manifest))
             titles = F.array_sort(F.transform(loaded[manifest].matches("tokens"), lambda m: m["label"]))
-            parts.append(rows.where(since(i) & ~since(i + 1)).select("resume_id", starts[i].alias("released"), titles.alias("titles")))
+            rows = batch.where(since(i) & ~since(i + 1)).withColumn("tokens", resume_text_tokens(lexicon))
+            parts.append(rows.select("resume_id", starts[i].alias("released"), titles.alias("titles")))
         write_table(reduce(DataFrame.unionByName, parts), f"{folder}/{uuid.uuid4().hex[:12]}")
 
     return score
@@ -108,8 +108,8 @@ def retrain_while_scoring(
     received before the first release have no titles.
     """
     root, lexicon = run_dir(spark, "releases"), load_lexicon(spark, data_dir)
-    rows = tokenized_postings(spark, data_dir, lexicon, keep=("crawled_at",))
-    rows = write_table(rows.select("posting_id", "label", "tokens", "crawled_at"), f"{root}/tokens")
+    rows = counted_postings(spark, data_dir, lexicon, keep=("crawled_at",))
+    rows = write_words(rows.select("posting_id", "label", "words", "crawled_at"))
     for number, released in enumerate(releases):
         known = rows.where(F.col("crawled_at") < F.lit(released).cast("timestamp")).drop("crawled_at")
         train_titles(known, f"{root}/models-{number}", lexicon.settings())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -130,3 +131,21 @@ def test_long_texts_are_held_a_few_at_a_time():
     parts = list(_portions(texts))
     assert pa.concat_arrays(parts).equals(texts)
     assert [len(p) for p in parts] == [3, 5, 5, 5, 2]
+
+
+def test_counted_words_are_the_tokens(spark):
+    lex = Lexicon(spark, {"数据": 50, "分析": 30, "产品": 40})
+    texts = ["数据分析数据 SQL", "", None, "3年产品产品产品", "SQL"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = rows.select("id", lex.segment("text", without="3").alias("tokens"), lex.count("text", without="3").alias("words")).orderBy("id").collect()
+    assert [r["tokens"] is None for r in got] == [r["words"] is None for r in got] == [t is None for t in texts]
+    for r in got:
+        counts = {w["term"]: w["n"] for w in r["words"] or []}
+        assert counts == Counter(r["tokens"] or []) and len(counts) == len(r["words"] or [])
+
+
+def test_filter_on_scores_splits_texts_once(spark, sf0001):
+    from termfit.plans import scoring
+
+    for rows in (scoring.accepted_rows(spark, sf0001), scoring.misclassified_rows(spark, sf0001)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
