@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 
 from termfit.functions.segment import Lexicon, Segmenter, WordTable, _portions
 from termfit.functions.text import filter_tokens
-from termfit.plans.common import standard_tokens
+from termfit.operators.score import score_one
+from termfit.plans.common import resume_text_tokens, standard_tokens
+from termfit.sources.roles import RoleModel
 
 
 def test_prefers_the_more_probable_split():
@@ -144,8 +146,10 @@ def test_counted_words_are_the_tokens(spark):
         assert counts == Counter(r["tokens"] or []) and len(counts) == len(r["words"] or [])
 
 
-def test_filter_on_scores_splits_texts_once(spark, sf0001):
-    from termfit.plans import scoring
-
-    for rows in (scoring.accepted_rows(spark, sf0001), scoring.misclassified_rows(spark, sf0001)):
-        assert rows._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+def test_filter_on_scores_splits_texts_once(spark):
+    model = RoleModel(1, "产品", None, None, ("数据", "产品"), tuple([1.0, 0.5] + [0.0] * 18), -0.7)
+    texts = spark.createDataFrame([(1, "数据分析"), (2, "产品"), (3, None)], "resume_id long, text string")
+    rows = texts.withColumn("tokens", resume_text_tokens(Lexicon(spark, {"数据": 50, "分析": 30, "产品": 40})))
+    accepted = score_one(rows, model).where("prediction = 1").select("resume_id", "margin")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r["resume_id"], round(r["margin"], 9)) for r in accepted.collect()] == [(1, 0.3)]
