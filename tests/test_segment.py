@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -153,3 +155,17 @@ def test_filter_on_scores_splits_texts_once(spark):
     accepted = score_one(rows, model).where("prediction = 1").select("resume_id", "margin")
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert [(r["resume_id"], round(r["margin"], 9)) for r in accepted.collect()] == [(1, 0.3)]
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_single_words_and_overlapping_ones_split_as_one_by_one(seed):
+    # Made-up words over few characters: some stand alone, some overlap, and many scores are equal.
+    rng = random.Random(seed)
+    chars = "甲乙丙丁戊"[: rng.randint(2, 5)]
+    draw = lambda n, more="": "".join(rng.choice(chars + more) for _ in range(n))
+    freqs = {draw(rng.choice((1, 1, 2, 2, 3, 4, 7))): rng.choice((0, 1, 1, 2, 4, 100)) for _ in range(12)}
+    texts = [draw(rng.choice((0, 1, 5, 30, 200)), "，a+1𠀀") for _ in range(60)] + [None]
+    seg, table = Segmenter(freqs), WordTable(freqs)
+    table.unpack()
+    got = table.tokens(pa.array(texts), seg.split_run).to_pylist()
+    assert got == [None if t is None else seg.tokens(t) for t in texts]
