@@ -11,7 +11,8 @@ class with a third of all rows spreads over many tasks:
 1. each partition walks its rows of one class in id order, keeping only the
    run still open at the end of the text read so far, and counts the tokens
    of every closed run; the first and last run of each class stretch may
-   continue in the neighbouring partition and are emitted as fragments;
+   continue in the neighbouring partition and are emitted as fragments. Runs
+   are split many at a time, and counts are handed on whenever there are many;
 2. fragments (at most two per partition and class) are grouped per class,
    stitched in partition order and their tokens counted.
 
@@ -22,19 +23,26 @@ from __future__ import annotations
 
 import sys
 from collections import Counter
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termfit.functions.segment import Lexicon, _worker_segmenter
+from termfit.functions.segment import Lexicon, _worker_segmenter, worker_splitter
 
-# Maximal runs of Han characters, or of non-Han word characters.
-_RUNS = regex.compile(r"(?V1)(\p{Han}+)|([[\p{L}\p{N}+#]--\p{Han}]+)")
+# Maximal runs of Han characters, or of non-Han word characters, at the start and at the end of a text.
+_RUN = r"(?V1)(?:(\p{Han}+)|([[\p{L}\p{N}+#]--\p{Han}]+))"
+_FIRST, _LAST = regex.compile(_RUN), regex.compile("(?r)" + _RUN)
 _LEADING_MARKS = "+#"
 
+# Characters of closed text that are split at once, and counts that a task holds before it hands them on.
+RUNS_AT_ONCE, MOST_COUNTS = 1 << 16, 100_000
+
 COUNT_SCHEMA = "label string, term string, tf long"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,12 +56,10 @@ def run_tokens(seg, kind: int, run: str) -> list[str]:
     return [word] if word else []
 
 
-def runs_of(text: str) -> list[tuple[int, int, int, str]]:
-    """``(start, end, kind, run)`` of every run; kind 1 is Han, 2 is word."""
-    return [
-        (m.start(), m.end(), 1 if m.group(1) is not None else 2, m.group(0))
-        for m in _RUNS.finditer(text)
-    ]
+def edge_run(edge: regex.Pattern, text: str) -> tuple[int, str]:
+    """Kind and text of the run that touches an edge of ``text``: 1 is Han, 2 is word, 0 is none."""
+    m = edge.match(text)
+    return (0, "") if m is None else (1 if m.group(1) is not None else 2, m.group(0))
 
 
 class _Scanner:
@@ -67,11 +73,16 @@ class _Scanner:
     handled arithmetically: its inner runs count ``c`` times and the run fused
     across each of the ``c - 1`` boundaries between copies counts ``c - 1``
     times, so copies are never concatenated.
+
+    ``split`` gives the tokens of an array of texts. Closed runs, and all that lies between the
+    first and the last run of a row, wait until there is enough to split; :meth:`take_counts` hands on what has been counted.
     """
 
-    def __init__(self, seg):
-        self.seg = seg
+    def __init__(self, split: Callable[[pa.Array], pa.ListArray]):
+        self.split = split
         self.counts: Counter = Counter()
+        self.waiting: list[tuple[str | None, int, str]] = []
+        self.size = 0
         self.fragments: list = []
         self.label = None
         self.part = None
@@ -80,10 +91,36 @@ class _Scanner:
         self.leading = True
         self.seen = False
 
-    def _count(self, kind: int, run: str, times: int = 1) -> None:
+    def _count(self, run: str, times: int = 1) -> None:
         if times > 0 and run:
-            for t in run_tokens(self.seg, kind, run):
-                self.counts[(self.label, t)] += times
+            self.waiting.append((self.label, times, run))
+            self.size += len(run)
+            if self.size >= RUNS_AT_ONCE:
+                self.count_waiting()
+
+    def count_waiting(self) -> None:
+        """Split the closed text that waits, and count its tokens."""
+        if not self.waiting:
+            return
+        labels, times, runs = zip(*self.waiting)
+        self.waiting, self.size = [], 0
+        tokens = self.split(pa.array(runs, pa.string()))
+        terms, names = tokens.values.dictionary_encode(), pa.array(labels, pa.string()).dictionary_encode("encode")
+        held, kinds = np.diff(tokens.offsets.to_numpy()), max(len(terms.dictionary), 1)
+        keys = np.repeat(names.indices.to_numpy().astype(np.int64), held) * kinds + terms.indices.to_numpy()
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        if not len(first):
+            return
+        sums = np.add.reduceat(np.repeat(np.array(times, np.int64), held)[order], first).tolist()
+        keys, terms, names = keys[order][first], terms.dictionary.to_pylist(), names.dictionary.to_pylist()
+        for name, term, n in zip((keys // kinds).tolist(), (keys % kinds).tolist(), sums):
+            self.counts[names[name], terms[term]] += n
+
+    def take_counts(self) -> list[tuple[str | None, str, int]]:
+        """What has been counted since the last call, as ``label, term, tf``."""
+        counts, self.counts = self.counts, Counter()
+        return [(label, term, n) for (label, term), n in counts.items()]
 
     def _cut(self) -> None:
         """A character no token holds: the open run, if any, is closed."""
@@ -92,7 +129,7 @@ class _Scanner:
             self.fragments.append((self.label, self.part, 0, self.open_kind if text else 0, text))
             self.leading = False
         elif self.open:
-            self._count(self.open_kind, "".join(self.open))
+            self._count("".join(self.open))
         self.open_kind, self.open = 0, []
 
     def _extend(self, kind: int, run: str) -> None:
@@ -121,33 +158,21 @@ class _Scanner:
         if n == 0 or copies <= 0:
             return
         self.seen = True
-        runs = runs_of(text)
-        if not runs:
-            self._cut()
-            return
-        first, last = runs[0], runs[-1]
-        if len(runs) == 1 and first[0] == 0 and first[1] == n:
-            self._extend(first[2], text * copies)
+        (first, head), (last, tail) = edge_run(_FIRST, text), edge_run(_LAST, text)
+        if len(head) == n:
+            self._extend(first, text * copies)
             return
-        first_touch = first[0] == 0
-        last_touch = last[1] == n
-        if first_touch:
-            self._extend(first[2], first[3])
+        if first:
+            self._extend(first, head)
         self._cut()
-        for start, end, kind, run in runs:
-            if (first_touch and start == 0) or (last_touch and end == n):
-                continue
-            self._count(kind, run, copies)
-        joins = copies - 1
-        if first_touch and last_touch and first[2] == last[2]:
-            self._count(first[2], last[3] + first[3], joins)
+        self._count(text[len(head) : n - len(tail)], copies)
+        if first == last:
+            self._count(tail + head, copies - 1)
         else:
-            if last_touch:
-                self._count(last[2], last[3], joins)
-            if first_touch:
-                self._count(first[2], first[3], joins)
-        if last_touch:
-            self._extend(last[2], last[3])
+            self._count(tail, copies - 1)
+            self._count(head, copies - 1)
+        if last:
+            self._extend(last, tail)
 
 
 def pooled_counts(rows: DataFrame, lexicon: Lexicon, id_col: str, label: str = "label", text: str = "text") -> DataFrame:
@@ -157,7 +182,7 @@ def pooled_counts(rows: DataFrame, lexicon: Lexicon, id_col: str, label: str = "
     map-side, so even a copy group holding a third of all rows is one row
     before the range partitioning.
     """
-    bc, key = lexicon._bc, lexicon._key
+    bc, key, words = lexicon._bc, lexicon._key, lexicon._words
     parts = rows.sparkSession.sparkContext.defaultParallelism
     collapsed = (
         rows.select(F.col(label).alias("label"), F.col(id_col).alias("_id"), F.col(text).alias("text"))
@@ -171,20 +196,28 @@ def pooled_counts(rows: DataFrame, lexicon: Lexicon, id_col: str, label: str = "
         .select("label", "text", "copies", F.spark_partition_id().alias("part"))
     )
 
+    def rows_out(rec: str, names: list[str], rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if rows:
+            found = dict(zip(names, zip(*rows)), rec=[rec] * len(rows))
+            kinds = {"tf": pa.int64(), "part": pa.int32(), "side": pa.int32(), "kind": pa.int32()}
+            columns = ["rec", "label", "term", "tf", "part", "side", "kind", "text"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.get(c, [None] * len(rows)), kinds.get(c, pa.string())) for c in columns], columns
+            )
+
     def per_partition(batches):
-        scan = _Scanner(_worker_segmenter(key, bc))
-        for pdf in batches:
-            for lab, txt, copies, part in zip(pdf["label"], pdf["text"], pdf["copies"], pdf["part"]):
-                scan.add(lab, int(part), txt, int(copies))
+        scan = _Scanner(worker_splitter(key, bc, words))
+        for batch in batches:
+            for lab, txt, copies, part in zip(*(column.to_pylist() for column in batch.columns)):
+                scan.add(lab, part, txt, copies)
+                if len(scan.counts) >= MOST_COUNTS:
+                    yield from rows_out("C", ["label", "term", "tf"], scan.take_counts())
         scan.finish()
-        rows_out = [("C", lab, term, n, None, None, None, None) for (lab, term), n in scan.counts.items()]
-        rows_out += [("F", lab, None, None, part, side, kind, txt) for lab, part, side, kind, txt in scan.fragments]
-        if rows_out:
-            yield pd.DataFrame(
-                rows_out, columns=["rec", "label", "term", "tf", "part", "side", "kind", "text"]
-            ).astype({"tf": "Int64", "part": "Int32", "side": "Int32", "kind": "Int32"})
-
-    mixed = ordered.mapInPandas(
+        scan.count_waiting()
+        yield from rows_out("C", ["label", "term", "tf"], scan.take_counts())
+        yield from rows_out("F", ["label", "part", "side", "kind", "text"], scan.fragments)
+
+    mixed = ordered.mapInArrow(
         per_partition,
         "rec string, label string, term string, tf long, part int, side int, kind int, text string",
     ).checkpoint()
@@ -229,5 +262,6 @@ def pooled_counts(rows: DataFrame, lexicon: Lexicon, id_col: str, label: str = "
             [(lab, t, n) for t, n in counts.items()], columns=["label", "term", "tf"]
         )
 
-    stitched = fragments.groupBy("label").applyInPandas(stitch, COUNT_SCHEMA)
+    # Fragments are few bytes but many groups, which Spark would otherwise put in one task.
+    stitched = fragments.repartition(parts, "label").groupBy("label").applyInPandas(stitch, COUNT_SCHEMA)
     return inner.unionByName(stitched).groupBy("label", "term").agg(F.sum("tf").alias("tf"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from termfit.functions.segment import Lexicon, Segmenter
+from termfit.operators import pooled
 from termfit.operators.pooled import pooled_counts
 
 FREQS = {"数据": 50, "分析": 50, "数据分析": 40, "开发": 30, "工程": 20}
@@ -70,3 +72,23 @@ def test_pooled_counts_on_real_postings(spark, data_root, folder):
         for t in seg.tokens("".join(texts)):
             want[(label, t)] += 1
     assert got == dict(want)
+
+
+def test_counts_are_handed_on_before_a_partition_ends(spark, monkeypatch):
+    # Made-up rows of one partition, with more different words than a task may hold.
+    monkeypatch.setattr(pooled, "MOST_COUNTS", 50)
+    monkeypatch.setattr(pooled, "RUNS_AT_ONCE", 100)
+    rows = [(f"t{i // 100}", i, f"，w{i}x 数据分析，") for i in range(400)]
+    df = spark.createDataFrame(rows, "label string, posting_id long, text string")
+    got = {(r["label"], r["term"]): r["tf"] for r in pooled_counts(df, Lexicon(spark, FREQS), "posting_id").collect()}
+    assert got == dict(brute(rows))
+
+    held = []
+    seg = Segmenter(FREQS)
+    scan = pooled._Scanner(lambda runs: pa.array([seg.tokens(r) for r in runs.to_pylist()], pa.list_(pa.string())))
+    for label, _, text in rows:
+        scan.add(label, 0, text, 1)
+        held.append(len(scan.counts))
+        if len(scan.counts) >= pooled.MOST_COUNTS:
+            assert len(scan.take_counts()) == held[-1]
+    assert max(held) < 100 and sum(map(len, (run for _, _, run in scan.waiting))) < 100
